@@ -104,8 +104,8 @@ def ols_from_moments(m: Moments, features: Sequence[str], target: str) -> OLSFit
     r2 = 1.0 - rss / (n * var_y) if var_y > 0 else float("nan")
     adj = 1.0 - (1.0 - r2) * (n - 1) / df_resid if df_resid > 0 else float("nan")
     f = (r2 / p) / ((1.0 - r2) / df_resid) if p and df_resid > 0 and r2 < 1 else float("nan")
-    return OLSFit(["(Intercept)"] + features, est, se, tv, pv, n, r2, adj, math.sqrt(sigma2), f, rss,
-                  df_resid, features)
+    return OLSFit(["(Intercept)"] + features, est, se, tv, pv, n, float(r2), float(adj), float(math.sqrt(sigma2)),
+                  float(f), float(rss), df_resid, features)
 
 
 def ols(df: DataFrame, features: Sequence[str], target: str) -> OLSFit:
