@@ -20,9 +20,9 @@ from cairn.operators.windows import bucketed_rank
 BUCKET_DIGITS = 4
 
 
-def _keys(key: str | Sequence[str]) -> list[Column]:
-    names = [key] if isinstance(key, str) else list(key)
-    return [F.col(k).cast("string") for k in names]
+def _keys(key) -> list[Column]:
+    names = [key] if isinstance(key, (str, Column)) else list(key)
+    return [(F.col(k) if isinstance(k, str) else k).cast("string") for k in names]
 
 
 def seeded_hash(key: str | Sequence[str], seed: int | str) -> Column:
