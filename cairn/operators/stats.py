@@ -256,16 +256,62 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
+def pairwise_sums(df: DataFrame, cols: Sequence[str]):
+    """Cross-product sums for pairwise-complete statistics of many columns.
+
+    Each partition reduces its rows to four d x d matrices with NumPy (pair
+    counts, sums and sums of squares of a over rows where b is present, and
+    sums of a*b); the matrices are summed cell by cell with a partial
+    aggregate. Values are shifted by the column means first for numerical
+    stability. Returns ``(n, sa, saa, sab)`` as NumPy arrays.
+    """
+    import numpy as np
+    import pandas as pd
+
+    cols = list(cols)
+    d = len(cols)
+    means = df.agg(*[F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([means[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
+    names = [f"c{i}" for i in range(d)]
+
+    def part(batches):
+        acc = np.zeros((4, d, d))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float, na_value=np.nan) - shift
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype(float)
+            acc[0] += mf.T @ mf
+            acc[1] += x0.T @ mf
+            acc[2] += (x0 * x0).T @ mf
+            acc[3] += x0.T @ x0
+        yield pd.DataFrame({"cell": np.arange(4 * d * d, dtype=np.int32), "v": acc.ravel()})
+
+    data = df.select(*[_q(c).cast("double").alias(n) for c, n in zip(cols, names)])
+    sums = data.mapInPandas(part, "cell int, v double").groupBy("cell").agg(F.sum("v").alias("v")).collect()
+    flat = np.zeros(4 * d * d)
+    for r in sums:
+        flat[r["cell"]] = r["v"]
+    n, sa, saa, sab = flat.reshape(4, d, d)
+    return n, sa, saa, sab
+
+
 def corr_matrix_local(df: DataFrame, cols: Sequence[str]):
-    """The correlation matrix as a d x d NumPy array (model-sized, on the driver)."""
+    """Pearson matrix on pairwise-complete rows as a d x d NumPy array
+    (model-sized, on the driver); NaN where a deviation is 0."""
     import numpy as np
 
-    rows = corr_matrix(df, cols).collect()
-    idx = {c: i for i, c in enumerate(cols)}
-    m = np.full((len(cols), len(cols)), np.nan)
-    for r in rows:
-        m[idx[r["a"]], idx[r["b"]]] = np.nan if r["r"] is None else r["r"]
-    return m
+    n, sa, saa, sab = pairwise_sums(df, cols)
+    sb = sa.T
+    sbb = saa.T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        cov = n * sab - sa * sb
+        va = n * saa - sa * sa
+        vb = n * sbb - sb * sb
+        r = cov / np.sqrt(va * vb)
+    r[~((va > 0) & (vb > 0))] = np.nan
+    np.fill_diagonal(r, np.where(np.diag(va) > 0, 1.0, np.nan))
+    return r
 
 
 def target_correlations(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
