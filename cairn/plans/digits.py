@@ -80,24 +80,34 @@ def _scaled(df: DataFrame) -> DataFrame:
     return models.array_features(df, "pixels", scale=255.0)
 
 
-def five_detector(spark: SparkSession, data_dir: str, digit: int = 5, folds: int = 3, seed: int = SEED,
-                  min_precision: float = 0.9) -> DataFrame:
-    """Linear 5-detector: out-of-fold margins on training images, AUC, the 0.9-precision
-    operating point, and held-out accuracy of the refitted model at margin 0."""
-    df = _scaled(load(spark, data_dir)).withColumn("y", (F.col("label") == digit).cast("double"))
-    train = sampling.kfold(df.filter(~is_test()), KEY, folds, seed).cache()
+def _detector():
+    """A linear classifier on scaled pixels (lightly penalized logistic regression)."""
+    return models.logistic(label="y", reg=1e-3, max_iter=100)
+
+
+def _out_of_fold_margins(train: DataFrame, folds: int) -> DataFrame:
+    """Margin of each training image from the model fitted on the other folds."""
     parts = []
     for f in range(folds):
-        m = models.linear_svm(label="y", reg=1e-4).fit(train.filter(F.col("fold") != f))
+        m = _detector().fit(train.filter(F.col("fold") != f))
         parts.append(m.transform(train.filter(F.col("fold") == f)).select(
             KEY, "y", F.get(models.vector_to_array(F.col("rawPrediction")), 1).alias("score")))
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
-    oof = oof.cache()
+    return oof
+
+
+def five_detector(spark: SparkSession, data_dir: str, digit: int = 5, folds: int = 3, seed: int = SEED,
+                  min_precision: float = 0.9) -> DataFrame:
+    """Linear 5-detector: out-of-fold margins on training images, AUC, the 0.9-precision
+    operating point, and held-out accuracy of the refitted model at margin 0."""
+    df = _scaled(load(spark, data_dir)).withColumn("y", (F.col("label") == digit).cast("double"))
+    train = sampling.kfold(df.filter(~is_test()), KEY, folds, seed).select(KEY, "features", "y", "fold").cache()
+    oof = _out_of_fold_margins(train, folds).cache()
     auc = metrics.auc_value(oof, "y", "score", positive=1.0)
     op = metrics.operating_point(oof, "y", "score", min_precision, positive=1.0).first()
-    final = models.linear_svm(label="y", reg=1e-4).fit(train)
+    final = _detector().fit(train)
     test = final.transform(df.filter(is_test()))
     acc = test.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
     rows = [("auc", auc), ("threshold_p90", op["threshold"] if op else None),
@@ -110,16 +120,8 @@ def five_detector_curves(spark: SparkSession, data_dir: str, digit: int = 5, fol
                          seed: int = SEED) -> DataFrame:
     """ROC and precision-recall points of the out-of-fold 5-detector margins."""
     df = _scaled(load(spark, data_dir)).withColumn("y", (F.col("label") == digit).cast("double"))
-    train = sampling.kfold(df.filter(~is_test()), KEY, folds, seed).cache()
-    parts = []
-    for f in range(folds):
-        m = models.linear_svm(label="y", reg=1e-4).fit(train.filter(F.col("fold") != f))
-        parts.append(m.transform(train.filter(F.col("fold") == f)).select(
-            "y", F.get(models.vector_to_array(F.col("rawPrediction")), 1).alias("score")))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    return metrics.pr_curve(oof, "y", "score", positive=1.0)
+    train = sampling.kfold(df.filter(~is_test()), KEY, folds, seed).select(KEY, "features", "y", "fold").cache()
+    return metrics.pr_curve(_out_of_fold_margins(train, folds), "y", "score", positive=1.0)
 
 
 def _log_loss(scored: DataFrame) -> F.Column:
