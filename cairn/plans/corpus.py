@@ -3,9 +3,11 @@ capped word counts, size profiles, distinct-word estimates and term vectors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.operators import cluster as CL
+from cairn.operators import sampling
 from cairn.operators import text as T
 from cairn.operators.windows import dense_rank_values
 from cairn.sources.files import read_table
@@ -81,6 +83,71 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("term_id").cast("int"), "term", "df")
 
 
+def book_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF vectors of the books that have terms, long form ``(name, term, w)``."""
+    return tfidf_vectors(spark, data_dir).select("name", "term", F.col("tfidf").alias("w"))
+
+
+def kmeans_result(spark: SparkSession, data_dir: str, k: int = 5, measure: str = "cosine",
+                  max_rounds: int = 20, tol: float = 0.1) -> CL.KMeansResult:
+    return CL.kmeans(book_vectors(spark, data_dir), "name", k, measure, max_rounds, tol)
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cosine k-means of the book TF-IDF vectors: each book's cluster and distance to its centre."""
+    res = kmeans_result(spark, data_dir, k)
+    return res.assignments.select("name", F.col("cluster").cast("int"), "distance")
+
+
+def cluster_top_terms(spark: SparkSession, data_dir: str, k: int = 5, n: int = 20) -> DataFrame:
+    """Size and the twenty heaviest centroid terms of each book cluster."""
+    return CL.top_terms(kmeans_result(spark, data_dir, k), n)
+
+
+def cluster_sweep(spark: SparkSession, data_dir: str, ks=range(1, 11), measures=("cosine", "euclidean")) -> DataFrame:
+    """Inter- and intra-cluster density of k-means for each k and distance, to choose k."""
+    vectors = book_vectors(spark, data_dir).cache()
+    rows = []
+    for measure in measures:
+        for k in ks:
+            res = CL.kmeans(vectors, "name", k, measure)
+            inter, intra = CL.densities(res, "name", measure)
+            rows.append((measure, int(k), len(res.sizes), inter, intra))
+    return spark.createDataFrame(rows, "measure string, k int, clusters int, inter_density double, "
+                                       "intra_density double")
+
+
+def canopy_seeds(spark: SparkSession, data_dir: str, t2: float = 0.9, buckets: int | None = None,
+                 seed: int = 42) -> DataFrame:
+    """Canopy centres of the book vectors (cosine), to seed k-means.
+
+    A greedy canopy pass runs inside each hash bucket of books, then once more
+    over the bucket centres. Centres are pairwise at least ``t2`` apart, so their
+    number is bounded by how many such points the unit sphere holds, not by the
+    number of books. Returns each book with its nearest centre and distance.
+    """
+    vec = book_vectors(spark, data_dir)
+    norm = vec.groupBy("name").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_n"))
+    unit = vec.join(norm, "name").filter(F.col("_n") > 0).select(
+        F.col("name").alias("key"), "term", (F.col("w") / F.col("_n")).alias("w"))
+    unit = unit.withColumn("h", sampling.seeded_hash("key", seed))
+    n_books = unit.select("key").distinct().count()
+    b = buckets or max(1, n_books // 2000)
+    local = unit.withColumn("_b", F.pmod(F.xxhash64("key"), F.lit(b))).groupBy("_b").applyInPandas(
+        lambda pdf: CL.canopy_local(t2)(pdf.drop(columns=["_b"])), "key string, term string, w double")
+    centres = local.withColumn("h", sampling.seeded_hash("key", seed)).withColumn("_g", F.lit(0))
+    merged = centres.groupBy("_g").applyInPandas(lambda pdf: CL.canopy_local(t2)(pdf.drop(columns=["_g"])),
+                                                 "key string, term string, w double")
+    # one row per canopy centre: bounded by the packing argument above
+    ids = merged.select("key").distinct().withColumn("canopy", F.dense_rank().over(Window.orderBy("key")) - 1)
+    cents = merged.join(ids, "key").select(F.col("canopy").alias("cluster"), "term", "w")
+    vectors = unit.select(F.col("key").alias("name"), "term", "w")
+    norms = vectors.groupBy("name").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_norm"))
+    dist = CL._distances(vectors, norms, cents, "name", "cosine")
+    best = CL._assign(dist, "name")
+    return best.select("name", F.col("cluster").cast("int").alias("canopy"), "distance")
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over a view named book_files.
 
