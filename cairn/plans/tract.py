@@ -117,10 +117,8 @@ def gradient_fit(spark: SparkSession, data_dir: str, eta: float = 0.1, steps: in
 
 
 def regression_tree(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
-    """Depth-limited regression tree of medv; per-tract fitted value and its leaf.
-
-    ``leaf`` is the tree's prediction value, which identifies the leaf.
-    """
+    """Depth-limited regression tree of medv on the other measures; the fitted
+    value of each tract (tracts sharing a value share a leaf)."""
     df = load(spark, data_dir)
     feats = [c for c in ALL if c != "medv"]
     data = models.assemble(df, feats).withColumn("label", F.col("medv").cast("double"))
@@ -157,6 +155,64 @@ def multinomial_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "class string, term string, coefficient double, deviance double, aic double")
 
 
+def knn_loo_press(spark: SparkSession, data_dir: str, ks=(1, 2, 3)) -> DataFrame:
+    """Leave-one-out PRESS and predicted R^2 of neighbour regression of crim on
+    unscaled rm and rad (ties by smaller tract_id), one search at the largest k."""
+    from cairn.operators.neighbors import knn
+
+    df = load(spark, data_dir).select("tract_id", "rm", "rad", "crim")
+    nn = knn(df, df, "tract_id", "tract_id", ["rm", "rad"], max(ks), exclude_self=True)
+    vals = df.select(F.col("tract_id").alias("nn_tract_id"), F.col("crim").alias("_v"))
+    preds = nn.join(vals, "nn_tract_id").groupBy("tract_id").agg(
+        *[F.avg(F.when(F.col("rank") <= k, F.col("_v"))).alias(f"p{k}") for k in ks])
+    joined = preds.join(df.select("tract_id", "crim"), "tract_id")
+    mean = df.agg(F.avg("crim")).first()[0]
+    row = joined.agg(*[F.sum((F.col("crim") - F.col(f"p{k}")) ** 2).alias(f"press{k}") for k in ks]).first()
+    ss = df.agg(F.sum((F.col("crim") - F.lit(mean)) ** 2)).first()[0]
+    rows = [(int(k), float(row[f"press{k}"]), float(1.0 - row[f"press{k}"] / ss)) for k in ks]
+    return spark.createDataFrame(rows, "k int, press double, pred_r2 double")
+
+
+def _train_rows(spark, data_dir, seed):
+    from cairn.operators import sampling
+    return sampling.exact_split(load(spark, data_dir), "tract_id", seed, train_fraction=0.66)
+
+
+def crime_analysis(spark: SparkSession, data_dir: str, seed: int = SEED, alpha: float = 0.05) -> DataFrame:
+    """The crime-rate study on a seeded floor(0.66 n) training set: correlation
+    screening, the five-predictor fit with backward elimination, then
+    crim ~ rm + rad with its coefficient summary and 95% intervals."""
+    train = _train_rows(spark, data_dir, seed).filter("split = 'train'")
+    m = linear.moments(train, ALL)
+    backward, _ = linear.backward_eliminate(m, FIVE, "crim", alpha)
+    fit = linear.ols_from_moments(m, ["rm", "rad"], "crim")
+    lo, hi = fit.confint(0.95)
+    rows = [(t, float(fit.estimate[i]), float(fit.std_error[i]), float(fit.t_value[i]), float(fit.p_value[i]),
+             float(lo[i]), float(hi[i])) for i, t in enumerate(fit.terms)]
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, "
+                                       "p_value double, ci_low double, ci_high double")
+
+
+def crime_analysis_report(spark: SparkSession, data_dir: str, seed: int = SEED, alpha: float = 0.05) -> DataFrame:
+    """Side results of the study as ``(step, item, value)``: predictors dropped by the
+    0.5 correlation cutoff, predictors removed by elimination, and the test-set
+    RMSE of crim ~ rm + rad."""
+    from cairn.operators import metrics
+    split = _train_rows(spark, data_dir, seed).cache()
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    corr = stats.corr_matrix_local(train, PREDICTORS)
+    rows = [("correlation_drop", c, None) for c in features.find_correlation(corr, PREDICTORS, 0.5)]
+    m = linear.moments(train, ALL)
+    steps, _ = linear.backward_eliminate(m, FIVE, "crim", alpha)
+    rows += [("eliminated", t, p) for _, t, p in steps]
+    fit = linear.ols_from_moments(m, ["rm", "rad"], "crim")
+    pred = F.lit(float(fit.estimate[0])) + F.lit(float(fit.estimate[1])) * F.col("rm") + \
+        F.lit(float(fit.estimate[2])) * F.col("rad")
+    rmse = metrics.regression_metrics(test.withColumn("pred", pred), "crim", "pred").first()["rmse"]
+    rows.append(("test_rmse", "crim ~ rm + rad", float(rmse)))
+    return spark.createDataFrame(rows, "step string, item string, value double")
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over a view named tract_housing.
 
@@ -176,6 +232,22 @@ TREND_LINES_SQL = " UNION ALL ".join(
       power(covar_pop({c}, crim) / (stddev_pop({c}) * stddev_pop(crim)), 2) END AS r2 FROM tract_housing"""
     for c in PREDICTORS)
 
+KNN_LOO_PRESS_SQL = """
+WITH p AS (SELECT a.tract_id, a.crim, b.crim AS v, b.tract_id AS nid,
+             sqrt((a.rm - b.rm) * (a.rm - b.rm) + (a.rad - b.rad) * (a.rad - b.rad)) AS d
+           FROM tract_housing a JOIN tract_housing b ON a.tract_id <> b.tract_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY tract_id ORDER BY d, nid) AS rk FROM p),
+pr AS (SELECT tract_id, any_value(crim) AS crim, avg(v) FILTER (WHERE rk <= 1) AS p1,
+              avg(v) FILTER (WHERE rk <= 2) AS p2, avg(v) FILTER (WHERE rk <= 3) AS p3 FROM r GROUP BY tract_id),
+ss AS (SELECT sum((crim - (SELECT avg(crim) FROM tract_housing)) * (crim - (SELECT avg(crim) FROM tract_housing)))
+       AS ss FROM tract_housing),
+s AS (SELECT sum((crim - p1) * (crim - p1)) AS s1, sum((crim - p2) * (crim - p2)) AS s2,
+             sum((crim - p3) * (crim - p3)) AS s3 FROM pr)
+SELECT 1 AS k, s1 AS press, 1 - s1 / ss AS pred_r2 FROM s, ss
+UNION ALL SELECT 2, s2, 1 - s2 / ss FROM s, ss
+UNION ALL SELECT 3, s3, 1 - s3 / ss FROM s, ss
+"""
+
 CRIME_CLASSES_SQL = """
 WITH q AS (SELECT quantile_cont(crim, 0.25) AS q1, quantile_cont(crim, 0.75) AS q3 FROM tract_housing)
 SELECT tract_id, CASE WHEN crim < q1 THEN 'low' WHEN crim > q3 THEN 'high' ELSE 'medium' END AS crime_class

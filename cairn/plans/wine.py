@@ -119,3 +119,57 @@ DUPLICATE_MEASUREMENTS_SQL = (
     "SELECT min(sample_id) AS first_id, count(*) AS rows FROM wine_samples GROUP BY color, "
     + ", ".join(MEASURES) + ", quality HAVING count(*) >= 2"
 )
+
+
+# ------------------------------------------------------------- colour forest
+
+def _colour_data(df: DataFrame) -> DataFrame:
+    from cairn.operators import models
+    return models.assemble(df, MEASURES).withColumn("label", (F.col("color") == "white").cast("double"))
+
+
+def color_oob_curve(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = SEED) -> DataFrame:
+    """Out-of-bag error of a wine-colour forest after each added tree (all rows)."""
+    from cairn.operators import bagging
+    data = _colour_data(load(spark, data_dir)).select("sample_id", "features", "label")
+    votes = bagging.oob_votes(data, "sample_id", trees, seed)
+    return bagging.oob_curve(votes, "sample_id", trees, [0.0, 1.0])
+
+
+def quality_study(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = SEED,
+                  alpha: float = 0.05) -> DataFrame:
+    """IQR fences, a seeded 66/34 split, backward-eliminated quality regression on the
+    training rows (test RMSE and squared correlation), and a colour forest (test
+    accuracy, final out-of-bag error)."""
+    from cairn.operators import bagging, metrics, models, sampling
+    kept = clean.iqr_filter(load(spark, data_dir), MEASURES, 1.5)
+    split = sampling.exact_split(kept, "sample_id", seed, train_fraction=0.66).cache()
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    m = linear.moments(train, MEASURES + ["quality"])
+    _, fit = linear.backward_eliminate(m, MEASURES, "quality", alpha)
+    pred = F.lit(float(fit.estimate[0]))
+    for i, f in enumerate(fit.features):
+        pred = pred + F.lit(float(fit.estimate[i + 1])) * F.col(f)
+    q = metrics.regression_metrics(test.withColumn("pred", pred), "quality", "pred").first()
+    tr, te = _colour_data(train).cache(), _colour_data(test).cache()
+    forest = models.forest_classifier(trees=trees, seed=seed).fit(tr)
+    acc = forest.transform(te).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    votes = bagging.oob_votes(tr.select("sample_id", "features", "label"), "sample_id", trees, seed)
+    curve = bagging.oob_curve(votes, "sample_id", trees, [0.0, 1.0])
+    oob = curve.filter(F.col("trees") == trees).first()["oob_error"]
+    rows = [("quality", "rmse", float(q["rmse"])), ("quality", "sq_corr", float(q["sq_corr"])),
+            ("colour", "accuracy", float(acc)), ("colour", "oob_error", None if oob is None else float(oob))]
+    return spark.createDataFrame(rows, "model string, metric string, value double")
+
+
+def colour_confusion(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = SEED) -> DataFrame:
+    """Confusion matrix of the colour forest on the 34% test rows."""
+    from cairn.operators import metrics, models, sampling
+    kept = clean.iqr_filter(load(spark, data_dir), MEASURES, 1.5)
+    split = sampling.exact_split(kept, "sample_id", seed, train_fraction=0.66)
+    tr = _colour_data(split.filter("split = 'train'"))
+    te = _colour_data(split.filter("split = 'test'"))
+    pred = models.forest_classifier(trees=trees, seed=seed).fit(tr).transform(te)
+    return metrics.confusion_matrix(pred.select(F.col("label").cast("int").alias("label"),
+                                                F.col("prediction").cast("int").alias("prediction")),
+                                    "label", "prediction", classes=[0, 1])
