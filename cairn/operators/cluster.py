@@ -208,3 +208,117 @@ def canopy_local(t2: float):
         return pd.DataFrame(out, columns=["key", "term", "w"])
 
     return run
+
+
+def _cfg_distances(vectors: DataFrame, norms: DataFrame, centroids: DataFrame, key: str,
+                   measures: dict[int, str]) -> DataFrame:
+    """``(cfg, key, cluster, distance)`` for every configuration, document and centroid."""
+    cnorm = centroids.groupBy("cfg", "cluster").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_cn"))
+    dots = (vectors.join(centroids.withColumnRenamed("w", "_cw"), "term")
+            .groupBy("cfg", key, "cluster").agg(F.sum(F.col("w") * F.col("_cw")).alias("_dot")))
+    # the (cfg, cluster) list has at most sum(k) entries
+    pairs = [(int(r["cfg"]), int(r["cluster"])) for r in cnorm.select("cfg", "cluster").collect()]
+    cells = F.array(*[F.struct(F.lit(c).alias("cfg"), F.lit(k).alias("cluster")) for c, k in pairs])
+    grid = norms.select(key, "_norm", F.inline(cells))
+    full = (grid.join(F.broadcast(cnorm), ["cfg", "cluster"]).join(dots, ["cfg", key, "cluster"], "left")
+            .fillna(0.0, ["_dot"]))
+    cos = F.lit(1.0) - F.coalesce(F.try_divide(F.col("_dot"), F.col("_norm") * F.col("_cn")), F.lit(0.0))
+    euc = F.sqrt(F.greatest(F.col("_norm") ** 2 + F.col("_cn") ** 2 - F.lit(2.0) * F.col("_dot"), F.lit(0.0)))
+    cosine_cfgs = [c for c, m in measures.items() if m == "cosine"]
+    return full.select("cfg", key, "cluster", F.when(F.col("cfg").isin(*cosine_cfgs), cos).otherwise(euc)
+                       .alias("distance"))
+
+
+def kmeans_sweep(vectors: DataFrame, key: str, configs: list[tuple[int, str]], max_rounds: int = 20,
+                 tol: float = 0.1, seed: int = 42) -> list[tuple[int, str, int, float | None, float | None]]:
+    """k-means for many ``(k, measure)`` configurations at once, reporting for each
+    ``(k, measure, clusters, inter_density, intra_density)``.
+
+    Every configuration shares the same join and aggregates per round (keyed by
+    a configuration id), so the number of Spark jobs does not grow with the
+    number of configurations.
+    """
+    vectors = vectors.select(key, "term", "w").cache()
+    norms = _norms(vectors, key).cache()
+    n_docs = norms.count()
+    measures = {i: m for i, (_, m) in enumerate(configs)}
+    ks = {i: min(k, n_docs) for i, (k, _) in enumerate(configs)}
+    keys = norms.select(key, sampling.seeded_hash(key, seed).alias("_h")).cache()
+    first = keys.orderBy("_h").first()[key]
+    chosen = {i: [first] for i in ks}
+    seed_rows = vectors.filter(F.col(key) == F.lit(first))
+    cents = seed_rows.select(F.explode(F.array(*[F.lit(i) for i in ks])).alias("cfg"), F.lit(0).alias("cluster"),
+                             "term", "w")
+    cents = cut_lineage(cents)
+    for c in range(1, max(ks.values())):
+        active = [i for i in ks if ks[i] > c]
+        dist = _cfg_distances(vectors, norms, cents.filter(F.col("cfg").isin(*active)), key, measures)
+        far = (dist.groupBy("cfg", key).agg(F.min("distance").alias("d")).join(keys, key)
+               .groupBy("cfg").agg(F.min_by(key, F.struct((-F.col("d")).alias("nd"), "_h")).alias("pick")))
+        picks = {r["cfg"]: r["pick"] for r in far.collect()}
+        add = None
+        for i in active:
+            p = picks.get(i)
+            if p is None or p in chosen[i]:
+                continue
+            chosen[i].append(p)
+            part = vectors.filter(F.col(key) == F.lit(p)).select(F.lit(i).alias("cfg"), F.lit(c).alias("cluster"),
+                                                                  "term", "w")
+            add = part if add is None else add.unionByName(part)
+        if add is not None:
+            cents = cut_lineage(cents.unionByName(add))
+    for _ in range(max_rounds):
+        dist = _cfg_distances(vectors, norms, cents, key, measures)
+        assign = dist.groupBy("cfg", key).agg(F.min_by(F.struct("cluster", "distance"),
+                                                       F.struct("distance", "cluster")).alias("_b")).select(
+            "cfg", key, F.col("_b.cluster").alias("cluster"))
+        sizes = assign.groupBy("cfg", "cluster").agg(F.count(F.lit(1)).alias("_size"))
+        new = cut_lineage(vectors.join(assign, key).groupBy("cfg", "cluster", "term").agg(F.sum("w").alias("_s"))
+                          .join(F.broadcast(sizes), ["cfg", "cluster"])
+                          .select("cfg", "cluster", "term", (F.col("_s") / F.col("_size")).alias("w")))
+        o, n_ = cents.withColumnRenamed("w", "_o"), new.withColumnRenamed("w", "_n")
+        shift = (o.join(n_, ["cfg", "cluster", "term"], "full").fillna(0.0, ["_o", "_n"])
+                 .groupBy("cfg", "cluster").agg(F.sum(F.col("_o") * F.col("_n")).alias("dot"),
+                                                F.sum(F.col("_o") ** 2).alias("oo"), F.sum(F.col("_n") ** 2).alias("nn"),
+                                                F.sum((F.col("_o") - F.col("_n")) ** 2).alias("dd")).collect())
+        moved = 0.0
+        for r in shift:
+            if measures[r["cfg"]] == "cosine":
+                v = 1.0 - (r["dot"] / np.sqrt(r["oo"] * r["nn"]) if r["oo"] > 0 and r["nn"] > 0 else 0.0)
+            else:
+                v = float(np.sqrt(r["dd"]))
+            moved = max(moved, v)
+        cents = new
+        if moved <= tol:
+            break
+    dist = _cfg_distances(vectors, norms, cents, key, measures).cache()
+    assign = dist.groupBy("cfg", key).agg(F.min_by(F.struct("cluster", "distance"),
+                                                   F.struct("distance", "cluster")).alias("_b")).select(
+        "cfg", key, F.col("_b.cluster").alias("cluster"), F.col("_b.distance").alias("distance"))
+    spread = assign.groupBy("cfg", "cluster").agg(F.avg("distance").alias("m"), F.min("distance").alias("lo"),
+                                                  F.max("distance").alias("hi"), F.count(F.lit(1)).alias("n"))
+    intra_rows = spread.collect()
+    dots = (cents.alias("a").join(cents.alias("b"), ["cfg", "term"])
+            .groupBy("cfg", F.col("a.cluster").alias("ca"), F.col("b.cluster").alias("cb"))
+            .agg(F.sum(F.col("a.w") * F.col("b.w")).alias("dot")).collect())
+    gram: dict[int, dict] = {}
+    for r in dots:
+        gram.setdefault(r["cfg"], {})[(r["ca"], r["cb"])] = r["dot"]
+    out = []
+    for i, (k, measure) in enumerate(configs):
+        g = gram.get(i, {})
+        ids = sorted({a for a, _ in g})
+        pair = []
+        for a in range(len(ids)):
+            for b in range(a + 1, len(ids)):
+                dot = g.get((ids[a], ids[b]), 0.0)
+                na, nb = np.sqrt(g.get((ids[a], ids[a]), 0.0)), np.sqrt(g.get((ids[b], ids[b]), 0.0))
+                if measure == "cosine":
+                    pair.append(1.0 - dot / (na * nb) if na > 0 and nb > 0 else 1.0)
+                else:
+                    pair.append(float(np.sqrt(max(na * na + nb * nb - 2 * dot, 0.0))))
+        inter = _spread(np.array(pair)) if len(ids) > 2 else None
+        vals = [(r["m"] - r["lo"]) / (r["hi"] - r["lo"]) for r in intra_rows if r["cfg"] == i and r["hi"] > r["lo"]]
+        clusters = sum(1 for r in intra_rows if r["cfg"] == i)
+        out.append((int(k), measure, clusters, inter, float(np.mean(vals)) if vals else None))
+    return out

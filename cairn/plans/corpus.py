@@ -106,13 +106,9 @@ def cluster_top_terms(spark: SparkSession, data_dir: str, k: int = 5, n: int = 2
 
 def cluster_sweep(spark: SparkSession, data_dir: str, ks=range(1, 11), measures=("cosine", "euclidean")) -> DataFrame:
     """Inter- and intra-cluster density of k-means for each k and distance, to choose k."""
-    vectors = book_vectors(spark, data_dir).cache()
-    rows = []
-    for measure in measures:
-        for k in ks:
-            res = CL.kmeans(vectors, "name", k, measure)
-            inter, intra = CL.densities(res, "name", measure)
-            rows.append((measure, int(k), len(res.sizes), inter, intra))
+    configs = [(int(k), m) for m in measures for k in ks]
+    res = CL.kmeans_sweep(book_vectors(spark, data_dir), "name", configs)
+    rows = [(m, k, c, inter, intra) for k, m, c, inter, intra in res]
     return spark.createDataFrame(rows, "measure string, k int, clusters int, inter_density double, "
                                        "intra_density double")
 

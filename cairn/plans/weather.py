@@ -68,12 +68,8 @@ def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Rejected lines with their reason, and usable lines as typed columns."""
-    classified = classified_lines(spark, data_dir)
-    write_table(classified.filter("reason <> 'ok'").select("file_name", "reason", "line"),
-                f"{out_dir}/rejected", "parquet")
-    typed = classified.filter("reason = 'ok'").select(
+def _typed(classified: DataFrame) -> DataFrame:
+    return classified.filter("reason = 'ok'").select(
         "file_name",
         F.get("_fields", L.STATION).alias("station"),
         F.get("_fields", L.DATE).alias("day"),
@@ -81,7 +77,19 @@ def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> None:
           {"dry_bulb": L.DRY_BULB, "dew_point": L.DEW_POINT, "humidity": L.HUMIDITY,
            "wind_speed": L.WIND_SPEED}.items()],
     )
-    write_table(typed, f"{out_dir}/usable", "parquet")
+
+
+def usable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that pass validation, as typed columns (station, day and the four readings)."""
+    return _typed(classified_lines(spark, data_dir))
+
+
+def write_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Rejected lines with their reason, and usable lines as typed columns."""
+    classified = classified_lines(spark, data_dir)
+    write_table(classified.filter("reason <> 'ok'").select("file_name", "reason", "line"),
+                f"{out_dir}/rejected", "parquet")
+    write_table(_typed(classified), f"{out_dir}/usable", "parquet")
 
 
 def monthly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
