@@ -87,11 +87,12 @@ def _detector():
 
 def _out_of_fold_margins(train: DataFrame, folds: int) -> DataFrame:
     """Margin of each training image from the model fitted on the other folds."""
-    parts = []
-    for f in range(folds):
-        m = _detector().fit(train.filter(F.col("fold") != f))
-        parts.append(m.transform(train.filter(F.col("fold") == f)).select(
-            KEY, "y", F.get(models.vector_to_array(F.col("rawPrediction")), 1).alias("score")))
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        fitted = list(pool.map(lambda f: _detector().fit(train.filter(F.col("fold") != f)), range(folds)))
+    parts = [fitted[f].transform(train.filter(F.col("fold") == f)).select(
+        KEY, "y", F.get(models.vector_to_array(F.col("rawPrediction")), 1).alias("score")) for f in range(folds)]
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)

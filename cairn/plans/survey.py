@@ -125,11 +125,15 @@ def cross_predict(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SE
     data, _ = _complete_features(spark, data_dir)
     folds = kfold(spark, data_dir, k, seed)
     data = data.join(folds, ID).select(ID, "fold", "features", "label").cache()
-    parts = []
-    for f in range(k):
-        model = models.logistic(reg=0.0).fit(data.filter(F.col("fold") != f))
-        scored = model.transform(data.filter(F.col("fold") == f))
-        parts.append(scored.select(ID, "fold", models.positive_probability().alias("probability")))
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fold_model(f: int):
+        return models.logistic(reg=0.0).fit(data.filter(F.col("fold") != f))
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        fitted = list(pool.map(fold_model, range(k)))
+    parts = [fitted[f].transform(data.filter(F.col("fold") == f)).select(
+        ID, "fold", models.positive_probability().alias("probability")) for f in range(k)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -151,17 +155,21 @@ def classifier_comparison(spark: SparkSession, data_dir: str, seed: int = SEED,
         "forest": models.forest_classifier(trees=trees, seed=seed),
         "boosted": models.boosted_classifier(rounds=rounds, seed=seed),
     }
-    results = []
-    for name, est in estimators.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def evaluate(item) -> tuple:
+        name, est = item
         scored = est.fit(train).transform(test).select(
             "label", F.col("prediction"), models.positive_probability().alias("score")).cache()
-        counts = metrics.binary_counts(scored, "label", "prediction", positive=1.0)
+        c = metrics.binary_counts(scored, "label", "prediction", positive=1.0).first()
         auc = metrics.auc_value(scored, "label", "score", positive=1.0)
-        results.append(counts.withColumn("auc", F.lit(auc).cast("double")).withColumn("model", F.lit(name)))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("model", *MODEL_METRICS)
+        scored.unpersist()
+        return (name, *[c[m] for m in MODEL_METRICS[:-1]], None if auc is None else float(auc))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = list(pool.map(evaluate, estimators.items()))
+    return spark.createDataFrame(rows, "model string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, "
+                                       "error double, precision double, recall double, f1 double, auc double")
 
 
 # ----------------------------------------------------------- reference SQL

@@ -95,18 +95,26 @@ def fever_classification(spark: SparkSession, data_dir: str, trees: int = 100, s
 
 def temperature_models(spark: SparkSession, data_dir: str, runs: int = 10, trees: int = 100) -> DataFrame:
     """Forests per target (degrees) over ten seeded 80/20 splits: mean test MSE and R^2."""
+    from concurrent.futures import ThreadPoolExecutor
+
     df, names = encoded(load(spark, data_dir))
     df = df.cache()
-    per_run = []
-    for run in range(runs):
+
+    def one_run(run: int) -> list[tuple]:
         train, test = _scaled_split(df, names, run)
         train, test = _vector(train, names).cache(), _vector(test, names).cache()
+        out = []
         for target in TARGETS:
             model = models.forest_regressor(label=target, trees=trees, seed=run).fit(train)
             m = metrics.regression_metrics(model.transform(test), target, "prediction").first()
-            per_run.append((target, run, float(m["mse"]), float(m["r2"])))
+            out.append((target, run, float(m["mse"]), float(m["r2"])))
         train.unpersist()
         test.unpersist()
+        return out
+
+    # each run is an independent set of distributed fits
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        per_run = [row for rows in pool.map(one_run, range(runs)) for row in rows]
     runs_df = spark.createDataFrame(per_run, "target string, run int, mse double, r2 double")
     return runs_df.groupBy("target").agg(F.avg("mse").alias("mse_mean"), F.avg("r2").alias("r2_mean"),
                                          F.count(F.lit(1)).cast("int").alias("runs"))
