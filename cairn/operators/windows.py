@@ -41,7 +41,7 @@ def bucketed_rank(df: DataFrame, order_cols: Sequence[str], bucket_col: str, by:
     keys = list(by) + [bucket_col]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     local = df.withColumn("_local", F.row_number().over(w) - 1)
-    counts = local.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     ow = Window.partitionBy(*by).orderBy(bucket_col) if by else Window.orderBy(bucket_col)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(
         ow.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")
