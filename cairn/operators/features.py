@@ -177,3 +177,11 @@ def find_correlation(corr: np.ndarray, cols: Sequence[str], cutoff: float) -> li
                 a[:, victim] = np.nan
         # A dropped row i ends its scan: later pairs involve absent columns.
     return dropped
+
+
+def select_by_importance(scores: DataFrame, frac: float = 0.01, feature: str = "feature",
+                         score: str = "importance") -> list[str]:
+    """Features whose score is at least ``frac`` of the top score (a model-sized list)."""
+    top = scores.agg(F.max(F.abs(score))).first()[0] or 0.0
+    keep = scores.filter(F.abs(F.col(score)) >= F.lit(frac * top)).filter(F.col(score) != 0)
+    return [r[0] for r in keep.select(feature).orderBy(F.col(score).desc(), feature).collect()]

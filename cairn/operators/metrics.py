@@ -217,3 +217,18 @@ def metric_rows(counts: DataFrame, keys: Sequence[str], metrics: Sequence[str])
     """Reshape metric columns to ``(keys..., metric, value)``."""
     cells = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
     return counts.select(*keys, F.inline(F.array(*cells)))
+
+
+def mean_history(history: DataFrame, by: Sequence[str] = ("metric",)) -> DataFrame:
+    """Mean value per epoch across runs, cut to the shortest run:
+    ``(by..., epoch, mean)`` from ``(run, epoch, by..., value)``."""
+    last = history.groupBy("run").agg(F.max("epoch").alias("_last")).agg(F.min("_last")).first()[0]
+    return (history.filter(F.col("epoch") <= F.lit(last)).groupBy(*by, "epoch")
+            .agg(F.avg("value").alias("mean")))
+
+
+def best_epoch(history: DataFrame, metric: str, lower_is_better: bool = True) -> DataFrame:
+    """Epoch with the best mean value of one metric."""
+    means = mean_history(history).filter(F.col("metric") == metric)
+    order = F.struct((F.col("mean") if lower_is_better else -F.col("mean")).alias("m"), F.col("epoch"))
+    return means.agg(F.min_by("epoch", order).alias("epoch"), F.min_by("mean", order).alias("mean"))

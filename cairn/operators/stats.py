@@ -437,3 +437,22 @@ def density_grid(df: DataFrame, x: str, y: str, bins: int, value: str) -> DataFr
                   _q(value).alias("_v"))
         .groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean_value"))
     )
+
+
+def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Quartiles and whiskers per column: the most extreme values within
+    ``k * IQR`` of the quartiles, and the count of points outside them."""
+    q = quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("column").agg(
+        F.map_from_entries(F.collect_list(F.struct("prob", "value"))).alias("m")).collect()
+    fences = {r["column"]: (r["m"][0.25], r["m"][0.5], r["m"][0.75]) for r in q}
+    aggs = []
+    for i, c in enumerate(cols):
+        q1, _, q3 = fences[c]
+        lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+        x = _q(c).cast("double")
+        aggs += [F.min(F.when(x >= lo, x)).alias(f"wl{i}"), F.max(F.when(x <= hi, x)).alias(f"wh{i}"),
+                 F.count_if((x < lo) | (x > hi)).alias(f"o{i}")]
+    row = df.agg(*aggs).first()
+    rows = [(c, *fences[c], row[f"wl{i}"], row[f"wh{i}"], int(row[f"o{i}"])) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "column string, q1 double, median double, q3 double, "
+                                                 "whisker_low double, whisker_high double, outliers bigint")

@@ -63,3 +63,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "tsv", mode: str = "overwri
         writer.parquet(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
+
+
+def data_dictionary(spark: SparkSession, entries: list[tuple[str, str, str]],
+                    overrides: dict[str, str] | None = None) -> DataFrame:
+    """A table of ``(column, type, description)`` from literal entries; descriptions
+    in ``overrides`` replace the given ones."""
+    base = spark.createDataFrame(entries, "column string, type string, description string")
+    if not overrides:
+        return base
+    over = spark.createDataFrame(list(overrides.items()), "column string, _desc string")
+    return (base.join(F.broadcast(over), "column", "left")
+            .select("column", "type", F.coalesce("_desc", "description").alias("description")))
+
+
+def schema_dictionary(spark: SparkSession, df: DataFrame, descriptions: dict[str, str] | None = None) -> DataFrame:
+    """The data dictionary of a table's schema, with optional descriptions."""
+    d = descriptions or {}
+    return data_dictionary(spark, [(f.name, f.dataType.simpleString(), d.get(f.name, "")) for f in df.schema.fields])
