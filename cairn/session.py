@@ -39,14 +39,18 @@ def build_session(app: str = "cairn", cores: int = 8, shuffle_partitions: int |
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing, so that a job never silently falls back
-    to a folder only one machine can see.
+    On a cluster the setting must name a folder every executor can reach; a job
+    raises rather than fall back to a folder only one machine can see. Only a
+    local-mode session (one machine by definition) without the setting gets a
+    new temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="cairn-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
