@@ -83,6 +83,22 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("term_id").cast("int"), "term", "df")
 
 
+def write_word_count(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Word and capped count as tab-separated text."""
+    from cairn.sources.files import write_table
+    write_table(word_count(spark, data_dir), out_dir, "tsv")
+
+
+def write_vectors(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The term dictionary and the named sparse TF and TF-IDF vectors per book."""
+    from cairn.sources.files import write_table
+    write_table(dictionary(spark, data_dir), f"{out_dir}/dictionary", "parquet")
+    vec = tfidf_vectors(spark, data_dir).groupBy("name").agg(
+        F.map_from_entries(F.collect_list(F.struct("term_id", "tf"))).alias("tf"),
+        F.map_from_entries(F.collect_list(F.struct("term_id", "tfidf"))).alias("tfidf"))
+    write_table(vec, f"{out_dir}/vectors", "parquet")
+
+
 def book_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF vectors of the books that have terms, long form ``(name, term, w)``."""
     return tfidf_vectors(spark, data_dir).select("name", "term", F.col("tfidf").alias("w"))
