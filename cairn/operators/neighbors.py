@@ -102,12 +102,9 @@ def knn(query: DataFrame, ref: DataFrame, qkey: str, rkey: str, features: Sequen
         q.groupBy("_qb", "_rb").cogroup(r.groupBy("_qb", "_rb"))
         .applyInPandas(_local_topk(k, exclude_self), "_qk long, _rk long, _d double")
     )
-    if rb > 1:
-        w = Window.partitionBy("_qk").orderBy("_d", "_rk")
-        cands = cands.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
-    else:
-        w = Window.partitionBy("_qk").orderBy("_d", "_rk")
-        cands = cands.withColumn("_rank", F.row_number().over(w))
+    # each query row has at most k candidates per reference block
+    w = Window.partitionBy("_qk").orderBy("_d", "_rk")
+    cands = cands.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
     return cands.select(F.col("_qk").alias(qkey), F.col("_rk").alias(f"nn_{rkey}" if rkey == qkey else rkey),
                         F.col("_d").alias("distance"), F.col("_rank").cast("int").alias("rank"))
 

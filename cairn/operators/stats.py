@@ -236,8 +236,22 @@ def pairwise_corr(a: Column, b: Column) -> Column:
     return F.when((sa > 0) & (sb > 0), F.covar_pop(aa, bb) / (sa * sb))
 
 
+WIDE = 6
+
+
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson matrix on pairwise-complete rows, long form ``(a, b, r)``."""
+    """Pearson matrix on pairwise-complete rows, long form ``(a, b, r)``.
+
+    Up to ``WIDE`` columns this is one aggregate of guarded moments; wider
+    matrices use per-partition cross-product sums (:func:`pairwise_sums`),
+    which keep the aggregate to a few hundred numbers however many pairs.
+    """
+    if len(cols) > WIDE:
+        import math
+        m = corr_matrix_local(df, cols)
+        rows = [(a, b, None if math.isnan(m[i, j]) else float(m[i, j]))
+                for i, a in enumerate(cols) for j, b in enumerate(cols)]
+        return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
     aggs = []
     for i, a in enumerate(cols):
         aggs.append(F.stddev_pop(_q(a)).alias(f"sd{i}"))
