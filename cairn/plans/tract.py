@@ -158,10 +158,10 @@ def multinomial_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_loo_press(spark: SparkSession, data_dir: str, ks=(1, 2, 3)) -> DataFrame:
     """Leave-one-out PRESS and predicted R^2 of neighbour regression of crim on
     unscaled rm and rad (ties by smaller tract_id), one search at the largest k."""
-    from cairn.operators.neighbors import knn
+    from cairn.operators.neighbors import knn_grid
 
     df = load(spark, data_dir).select("tract_id", "rm", "rad", "crim")
-    nn = knn(df, df, "tract_id", "tract_id", ["rm", "rad"], max(ks), exclude_self=True)
+    nn = knn_grid(df, df, "tract_id", "tract_id", ["rm", "rad"], max(ks), exclude_self=True)
     vals = df.select(F.col("tract_id").alias("nn_tract_id"), F.col("crim").alias("_v"))
     preds = nn.join(vals, "nn_tract_id").groupBy("tract_id").agg(
         *[F.avg(F.when(F.col("rank") <= k, F.col("_v"))).alias(f"p{k}") for k in ks])

@@ -54,3 +54,17 @@ def test_learning_curve_laws(spark, sf01):
     sizes = [r["size"] for r in rows]
     assert sizes == sorted(sizes) and len(set(sizes)) == len(sizes)
     assert rows[-1]["train_rmse"] <= rows[-1]["val_rmse"] * 1.1
+
+
+def test_grid_knn_equals_blocked_search(spark):
+    from cairn.operators.neighbors import knn_grid
+    rng = np.random.default_rng(7)
+    pts = np.vstack([rng.normal(size=(250, 2)), np.zeros((120, 2)),  # a third of the points share one spot
+                     rng.integers(0, 4, size=(80, 2)).astype(float)])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id long, x double, y double")
+    a = knn(df, df, "id", "id", ["x", "y"], 5, exclude_self=True).toPandas()
+    b = knn_grid(df, df, "id", "id", ["x", "y"], 5, exclude_self=True, block_rows=40).toPandas()
+    key = ["id", "rank"]
+    a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) == 450 * 5
+    assert (a.nn_id == b.nn_id).all() and np.allclose(a.distance, b.distance)
