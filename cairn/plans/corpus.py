@@ -67,9 +67,10 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = term_table(spark, data_dir)
     lengths = counts.groupBy("name").agg(F.sum("count").alias("_len"))
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    ids = dense_rank_values(df.select("term"), "term", "term_id")
+    # term-level facts (frequency and dictionary id) meet the counts in one join
+    terms = dense_rank_values(df.select("term"), "term", "term_id").join(df, "term")
     return (
-        counts.join(lengths, "name").join(df, "term").join(ids, "term")
+        counts.join(lengths, "name").join(terms, "term")
         .select("name", "term", F.col("term_id").cast("int"), "count",
                 (F.col("count") / F.col("_len")).alias("tf"),
                 (F.col("count") / F.col("_len") * F.log(F.lit(float(n_docs)) / F.col("_df"))).alias("tfidf"))
