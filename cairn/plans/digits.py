@@ -252,3 +252,17 @@ SELECT count(*) AS images, count(*) FILTER (WHERE label = 5) AS fives,
   (count(*) - count(*) FILTER (WHERE label = 5)) / count(*) AS accuracy, 0.0 AS precision, 0.0 AS recall, 0.0 AS f1
 FROM digit_images
 """
+
+
+def training_history(spark: SparkSession, data_dir: str, max_iter: int = 100, seed: int = SEED) -> DataFrame:
+    """Training objective per iteration of the softmax model and the dense network."""
+    df = _scaled(load(spark, data_dir)).withColumn("label", F.col("label").cast("double"))
+    train = df.filter(~is_test()).select("features", "label").cache()
+    rows = []
+    for name, est in (("softmax", models.logistic(reg=0.0, family="multinomial", max_iter=max_iter)),
+                      ("mlp", models.mlp([784, 300, 100, 10], max_iter=max_iter, seed=seed))):
+        model = est.fit(train)
+        summary = model.summary() if callable(model.summary) else model.summary
+        history = summary.objectiveHistory
+        rows += [(name, i + 1, float(v)) for i, v in enumerate(history)]
+    return spark.createDataFrame(rows, "model string, iteration int, objective double")

@@ -167,3 +167,16 @@ def test_mc_dropout_probabilities(spark, sf01):
     sums = out.groupby("image_id").mean_prob.sum()
     assert np.allclose(sums, 1.0)
     assert (out.groupby("image_id").pred.nunique() == 1).all()
+
+
+def test_sexism_test_scores_cover_test_split(spark, sf01):
+    rows = P.sexism_test_scores(spark, sf01, trees=10).collect()
+    n = P.load(spark, sf01).filter("split = 'test'").count()
+    assert {r["model"] for r in rows} == {"logistic", "naive_bayes", "linear_svm", "forest"}
+    assert all(r["tp"] + r["fp"] + r["tn"] + r["fn"] == n for r in rows)
+
+
+def test_training_history_decreases(spark, sf01):
+    rows = D.training_history(spark, sf01, max_iter=10).toPandas()
+    for _, g in rows.groupby("model"):
+        assert g.sort_values("iteration").objective.iloc[-1] < g.objective.iloc[0]
