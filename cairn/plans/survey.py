@@ -39,8 +39,10 @@ def profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with every answer present, repeats kept."""
-    return load(spark, data_dir).dropna(how="any")
+    """Rows with every answer present, repeats kept, columns in survey order."""
+    df = load(spark, data_dir)
+    order = [ID] + [c for c in _ANSWERS if c in df.columns] + [c for c in df.columns if c not in _ANSWERS + [ID]]
+    return df.dropna(how="any").select(*order)
 
 
 def incomplete_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +193,7 @@ PROFILE_SQL = " UNION ALL ".join(
     count(*) AS rows FROM survey_responses"""
     for c, t in [("respondent_id", "bigint")] + [(a, "int") for a in _ANSWERS])
 
-DROP_INCOMPLETE_SQL = "SELECT * FROM survey_responses WHERE " + " AND ".join(
+DROP_INCOMPLETE_SQL = "SELECT respondent_id, " + ", ".join(_ANSWERS) + " FROM survey_responses WHERE " + " AND ".join(
     f"{c} IS NOT NULL" for c in ["respondent_id"] + _ANSWERS)
 
 VALUE_COUNTS_SQL = " UNION ALL ".join(
