@@ -62,10 +62,16 @@ def logistic(label: str = "label", features: str = "features", reg: float = 0.0,
     return lr
 
 
+# Deep forests make one pass over the rows per batch of open nodes. Caching each
+# row's node id saves walking every tree from the root on each pass, and a larger
+# per-pass statistics budget splits more nodes per pass, so fewer passes are made.
+FOREST_PASSES = {"cacheNodeIds": True, "maxMemoryInMB": 512}
+
+
 def forest_classifier(label="label", features="features", trees: int = 100, depth: int = 10, seed: int = 42,
                       weight: str | None = None, subsampling: float = 1.0, bootstrap: bool = True):
     rf = RandomForestClassifier(labelCol=label, featuresCol=features, numTrees=trees, maxDepth=depth, seed=seed,
-                                subsamplingRate=subsampling, bootstrap=bootstrap)
+                                subsamplingRate=subsampling, bootstrap=bootstrap, **FOREST_PASSES)
     if weight:
         rf.setWeightCol(weight)
     return rf
@@ -74,7 +80,7 @@ def forest_classifier(label="label", features="features", trees: int = 100, dept
 def forest_regressor(label="label", features="features", trees: int = 100, depth: int = 10, seed: int = 42,
                      min_instances: int = 1, subset: str = "auto"):
     return RandomForestRegressor(labelCol=label, featuresCol=features, numTrees=trees, maxDepth=depth, seed=seed,
-                                 minInstancesPerNode=min_instances, featureSubsetStrategy=subset)
+                                 minInstancesPerNode=min_instances, featureSubsetStrategy=subset, **FOREST_PASSES)
 
 
 def boosted_classifier(label="label", features="features", rounds: int = 50, depth: int = 3, rate: float = 0.1,
