@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -41,6 +42,31 @@ def stars(keys: DataFrame) -> DataFrame:
     return keys.join(smallest, "key").where("node != other").select("node", "other").distinct()
 
 
+def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps every row whose ``column`` occurs in ``members``, and few others.
+
+    It tests one bit of a bitmap of fixed size (8 MB at most) that goes to every task, so
+    that a following join shuffles little more than its matches. The join still decides.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
+    words = (members.groupBy(F.shiftright(slot, 6).alias("word"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot_bit(column, bits)} as int)))").alias("set")).toPandas())
+    bitmap = np.zeros(1 << (bits - 6), np.int64)
+    bitmap[words["word"]] = words["set"]
+    handle = members.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def there(slots: pd.Series) -> pd.Series:
+        return pd.Series((handle.value[slots.to_numpy() >> 6] >> (slots.to_numpy() & 63)) & 1 > 0)
+
+    return lambda rows: rows.where(there(slot))
+
+
+def slot_bit(column: str, bits: int) -> str:
+    """SQL text for the bit of a slot inside its 64-bit word."""
+    return f"shiftrightunsigned(xxhash64({column}), {64 - bits}) & 63"
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (node, other): one row (node, root) per linked node.
 
