@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cairn.llm.linking import check_groups, components, stars, stored
+from cairn.llm.linking import check_groups, classes, components, stars, stored
 
 SAMPLES = 64
 PERIOD = 4096
@@ -153,7 +153,7 @@ def near_duplicates(prints: DataFrame, similarity: float = 0.8, bands: int = 16)
         return same >= similarity * SAMPLES
 
     links = stored(check_groups(nodes.withColumn("print", F.col("node")), groups, "print", agree), "verified")
-    placed = stored(nodes.join(components(links), "node", "left").join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    placed = stored(nodes.join(classes(links), "node", "left")
                     .select("node", "first", F.coalesce("root", "node").alias("root"), F.coalesce("links", F.lit(0)).alias("links")), "placed")
     table = placed.join(placed.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("node", "class_id", "links")
     return prints.join(table, F.col("fingerprint") == F.col("node")).select("doc_id", "class_id", "links")

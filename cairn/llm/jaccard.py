@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cairn.llm.linking import check_groups, components, likely, stars, stored
+from cairn.llm.linking import check_groups, classes, components, likely, stars, stored
 from cairn.llm.words import mix, shingle_hashes, slices, word_hashes
 
 TREES = 16
@@ -110,9 +110,7 @@ def linked_texts(texts: DataFrame, size: int = 5, similarity: float = 0.8, recal
     members = stored(groups.join(signed.select("node", "weight"), "node"), "members")
     chosen = likely("node", members)(texts).join(members.select("node"), "node", "left_semi").dropDuplicates(["node"])
     links = stored(check_groups(chosen, members, "text", lambda a, b: similar_sets(a, b, size, similarity)), "verified")
-    classes = components(links)
-    return (links.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node", "left")
-            .select("node", F.coalesce("root", "node").alias("root"), "links"))
+    return classes(links)
 
 
 def _node(text_column: str):

@@ -49,8 +49,8 @@ def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFra
     that a following join shuffles little more than its matches. The join still decides.
     """
     slot = F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
-    words = (members.groupBy(F.shiftright(slot, 6).alias("word"))
-             .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot_bit(column, bits)} as int)))").alias("set")).toPandas())
+    words = (members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("set")).toPandas())
     bitmap = np.zeros(1 << (bits - 6), np.int64)
     bitmap[words["word"]] = words["set"]
     handle = members.sparkSession.sparkContext.broadcast(bitmap)
@@ -62,11 +62,6 @@ def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFra
     return lambda rows: rows.where(there(slot))
 
 
-def slot_bit(column: str, bits: int) -> str:
-    """SQL text for the bit of a slot inside its 64-bit word."""
-    return f"shiftrightunsigned(xxhash64({column}), {64 - bits}) & 63"
-
-
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (node, other): one row (node, root) per linked node.
 
@@ -76,18 +71,33 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = stored(links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
                    .where("node != other").distinct(), "links")
-    before = None
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         low = both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
         up = both.where("other > node").join(low, "node").select(F.col("other").alias("node"), F.col("low").alias("other"))
         low = up.groupBy("node").agg(F.min("other").alias("low"))
         down = up.join(low, "node").where("other != low").select(F.col("other").alias("node"), F.col("low").alias("other"))
         links = stored(down.unionByName(low.withColumnRenamed("low", "other")).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == before or now[0] == 0:
-            return links.withColumnRenamed("other", "root")
-        before = now
+    return links.withColumnRenamed("other", "root")
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one link and no node that has one is linked to."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("node").alias("end"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+        F.struct(F.col("other").alias("end"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("e")).select("e.*")
+    return ends.groupBy("end").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out + into > 1 and out > 0").isEmpty()
+
+
+def classes(links: DataFrame) -> DataFrame:
+    """Class and number of links of every linked node, from :func:`check_groups`: (node, root, links).
+
+    A group checked in one task has its classes already; those of split groups are
+    joined over all their tasks.
+    """
+    joined = components(links.where("split").select("node", "other"))
+    found = links.groupBy("node").agg(F.sum("links").alias("links"), F.min(F.when(~F.col("split"), F.col("other"))).alias("whole"))
+    return found.join(joined, "node", "left").select("node", F.coalesce("whole", "root", "node").alias("root"), "links")
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.Table]:
@@ -122,24 +132,24 @@ def _local_roots(linked: np.ndarray) -> np.ndarray:
 
 def check_groups(items: DataFrame, groups: DataFrame, payload: str,
                  compare: Callable[[pa.Array, pa.Array | None], np.ndarray]) -> DataFrame:
-    """Exact links inside candidate groups: rows (node, other, links).
+    """Exact links inside candidate groups: rows (node, other, links, split).
 
     ``items`` holds (node, payload), ``groups`` (node, root, weight). ``compare``
     gets the payloads of one or two blocks and returns a boolean matrix of links.
     A group above ``BLOCK_ITEMS`` items or ``BLOCK_WEIGHT`` weight is dealt into
     blocks, and every pair of its blocks is checked in a task of its own, so
     memory stays bounded and no link is lost. For each node, ``links`` are the
-    nodes found similar to it there and ``other`` is a node of the same class; sums
-    and components over all rows give the totals.
+    nodes found similar to it there and ``other`` is a node of the same class;
+    :func:`classes` adds them up. ``split`` marks groups of several blocks.
     """
     sizes = groups.groupBy("root").agg(F.ceil(F.greatest(
         F.count("*") / F.lit(float(BLOCK_ITEMS)), F.sum("weight") / F.lit(float(BLOCK_WEIGHT)))).cast("int").alias("blocks"))
     placed = (groups.join(sizes, "root")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("node", "block", (F.col("block") == F.col("with")).alias("inner"),
+              .select("node", "block", (F.col("block") == F.col("with")).alias("inner"), (F.col("blocks") > 1).alias("split"),
                       F.xxhash64("root", F.least("block", "with"), F.greatest("block", "with")).alias("task")))
-    rows = (items.join(placed, "node").select("task", "inner", "block", "node", F.col(payload).alias("payload"))
+    rows = (items.join(placed, "node").select("task", "inner", "split", "block", "node", F.col(payload).alias("payload"))
             .repartition("task").sortWithinPartitions("task", "block", "node"))
 
     def run(batches):
@@ -162,8 +172,9 @@ def check_groups(items: DataFrame, groups: DataFrame, payload: str,
             if len(keep):
                 roots = _local_roots(linked)
                 yield pa.RecordBatch.from_arrays(
-                    [node.take(pa.array(keep)), node.take(pa.array(roots[keep])), pa.array(counts[keep], pa.int64())],
-                    names=["node", "other", "links"])
+                    [node.take(pa.array(keep)), node.take(pa.array(roots[keep])), pa.array(counts[keep], pa.int64()),
+                     group.column("split").slice(0, len(keep)).combine_chunks()],
+                    names=["node", "other", "links", "split"])
 
     kind = items.schema["node"].dataType.simpleString()
-    return rows.mapInArrow(run, f"node {kind}, other {kind}, links bigint")
+    return rows.mapInArrow(run, f"node {kind}, other {kind}, links bigint, split boolean")
