@@ -3,11 +3,11 @@ Arrow batches of rows with ``mapInPandas``."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 
 
@@ -42,7 +42,7 @@ class TableScorer:
 
     def __call__(self):
         index = {t: i for i, t in enumerate(self.vocab)}
-        token = re.compile(r"\w{2,}")
+        token = regex.compile(self.pattern)
 
         def predict(texts: pd.Series) -> pd.DataFrame:
             labels, scores = [], []

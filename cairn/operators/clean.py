@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.stats import deviation
+
 
 def _q(c: str) -> Column:
     return F.col(f"`{c}`")
@@ -97,7 +99,7 @@ def quantile_classes(df: DataFrame, col: str, lo: float = 0.25, hi: float = 0.75
 def zscore_cells(df: DataFrame, key: str, cols: Sequence[str], threshold: float = 2.5) -> DataFrame:
     """``(key, column, value, z)`` for cells with ``|z| > threshold`` (population deviation)."""
     row = df.agg(*[F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)],
-                 *[F.stddev_pop(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+                 *[deviation(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
     cells = []
     for i, c in enumerate(cols):
         m, s = row[f"m{i}"], row[f"s{i}"]
@@ -113,7 +115,7 @@ def zscore_cells(df: DataFrame, key: str, cols: Sequence[str], threshold: float
 def zscore_filter(df: DataFrame, cols: Sequence[str], threshold: float = 2.5) -> DataFrame:
     """Rows with no cell beyond ``threshold`` deviations (null cells pass)."""
     row = df.agg(*[F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)],
-                 *[F.stddev_pop(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+                 *[deviation(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
     keep = F.lit(True)
     for i, c in enumerate(cols):
         m, s = row[f"m{i}"], row[f"s{i}"]

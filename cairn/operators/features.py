@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.stats import deviation
+
 
 def _q(c: str) -> Column:
     return F.col(f"`{c}`")
@@ -69,7 +71,7 @@ class Scaler:
 def fit_scaler(df: DataFrame, cols: Sequence[str]) -> Scaler:
     """Mean and population deviation per column; a constant column scales to 0."""
     row = df.agg(*[F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)],
-                 *[F.stddev_pop(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+                 *[deviation(_q(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
     return Scaler({c: row[f"m{i}"] for i, c in enumerate(cols)}, {c: row[f"s{i}"] for i, c in enumerate(cols)})
 
 

@@ -33,72 +33,53 @@ def ar_fit(pdf: pd.DataFrame, lags: int = 10, min_patterns: int = 11) -> pd.Data
                          "rmse": [rmse] * len(terms)})
 
 
-class TanhNet:
-    """``out = W2 [tanh(W1 [x; 1]); 1] + W3 x``: one tanh hidden layer, a linear
-    output, and direct input-to-output links."""
-
-    def __init__(self, n_in: int, n_hidden: int, rng: np.random.Generator):
-        self.n_in, self.n_hidden = n_in, n_hidden
-        self.w = 0.5 * (rng.random(n_hidden * (n_in + 1) + (n_hidden + 1) + n_in) - 0.5)
-
-    def unpack(self, w):
-        a = self.n_hidden * (self.n_in + 1)
-        w1 = w[:a].reshape(self.n_hidden, self.n_in + 1)
-        w2 = w[a:a + self.n_hidden + 1]
-        w3 = w[a + self.n_hidden + 1:]
-        return w1, w2, w3
-
-    def forward(self, w, x):
-        w1, w2, w3 = self.unpack(w)
-        x1 = np.column_stack([x, np.ones(len(x))])
-        h = np.tanh(x1 @ w1.T)
-        h1 = np.column_stack([h, np.ones(len(x))])
-        return h1 @ w2 + x @ w3, x1, h, h1
-
-    def jacobian(self, w, x):
-        """d out / d w for every row (rows x weights)."""
-        _, x1, h, h1 = self.forward(w, x)
-        w1, w2, _ = self.unpack(w)
-        beta = (1.0 - h ** 2) * w2[:-1][None, :]
-        j1 = (beta[:, :, None] * x1[:, None, :]).reshape(len(x), -1)
-        return np.column_stack([j1, h1, x])
-
-
-def train_damped(net: TanhNet, x, y, epochs: int = 50, lam: float = 0.1, trials: int = 20,
-                 tss_limit: float = 0.02):
-    """Damped Gauss-Newton training with per-weight rates.
-
-    Each epoch forms ``H = J'J / m``; a trial step moves each weight along the
-    error gradient ``J'e`` scaled by the diagonal of ``inv(H + lam I)``. An
-    accepted step (lower squared error) divides ``lam`` by 10, a rejected one
-    multiplies it by 10. Stops when the total squared error falls below
-    ``tss_limit``. Returns the weights and the error per epoch.
+def starting_weights(inputs: int, hidden: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """Hidden weights and biases, output weights and bias, scaled to the number of inputs of each unit."""
+    return [rng.normal(0, inputs ** -0.5, (inputs, hidden)), np.zeros(hidden), rng.normal(0, hidden ** -0.5, hidden), np.zeros(1)]
+
+
+def predict(weights: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Output of a network of one tanh layer and a linear unit."""
+    inner, inner_bias, outer, outer_bias = weights
+    return np.tanh(x @ inner + inner_bias) @ outer + outer_bias
+
+
+def sensitivities(weights: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Derivative of every row's output by every weight, in the order of ``weights``."""
+    inner, inner_bias, outer, _ = weights
+    units = np.tanh(x @ inner + inner_bias)
+    through = (1 - units ** 2) * outer
+    return np.hstack([np.einsum("ri,rh->rih", x, through).reshape(len(x), -1), through, units, np.ones((len(x), 1))])
+
+
+def fit_network(x: np.ndarray, y: np.ndarray, hidden: int, epochs: int, rng: np.random.Generator,
+                damping: float = 0.1, enough: float = 0.02) -> tuple[list[np.ndarray], list[float]]:
+    """Least-squares fit by damped Gauss-Newton steps: the weights and the squared error at each epoch.
+
+    A step d solves ``(J'J + damping I) d = J'e``. One that lowers the error ends the
+    epoch and divides the damping by 10; otherwise the damping grows tenfold and the step is tried
+    again. Training ends below the squared error ``enough``, after ``epochs`` or
+    when no step helps.
     """
-    w = net.w.copy()
-    history = []
-    for epoch in range(1, epochs + 1):
-        out = net.forward(w, x)[0]
-        err = y - out
-        tss = float(err @ err)
-        history.append((epoch, tss))
-        if tss < tss_limit:
+    weights = starting_weights(x.shape[1], hidden, rng)
+    cuts = np.cumsum([w.size for w in weights])[:-1]
+    error = y - predict(weights, x)
+    losses = [float(error @ error)]
+    while losses[-1] >= enough and len(losses) < epochs:
+        slopes = sensitivities(weights, x)
+        normal, downhill = slopes.T @ slopes, slopes.T @ error
+        while damping < 1e10:
+            step = np.linalg.solve(normal + damping * np.eye(len(normal)), downhill)
+            moved = [w + d.reshape(w.shape) for w, d in zip(weights, np.split(step, cuts))]
+            residual = y - predict(moved, x)
+            if residual @ residual < losses[-1]:
+                break
+            damping *= 10
+        else:
             break
-        jac = net.jacobian(w, x)
-        h = jac.T @ jac / len(x)
-        for _ in range(trials):
-            rates = np.diag(np.linalg.inv(h + lam * np.eye(len(w))))
-            grad = jac.T @ err
-            trial = w + rates * grad
-            t_err = y - net.forward(trial, x)[0]
-            t_tss = float(t_err @ t_err)
-            if t_tss < tss:
-                lam /= 10.0
-                w, err, tss = trial, t_err, t_tss
-                jac = net.jacobian(w, x)
-            else:
-                lam *= 10.0
-            lam = min(max(lam, 1e-12), 1e12)
-    return w, history
+        weights, error, damping = moved, residual, max(damping / 10, 1e-10)
+        losses.append(float(error @ error))
+    return weights, losses
 
 
 def network_forecast(pdf: pd.DataFrame, lags: int = 10, hidden: int = 5, epochs: int = 50,
@@ -111,9 +92,8 @@ def network_forecast(pdf: pd.DataFrame, lags: int = 10, hidden: int = 5, epochs:
     x = pdf[lag_columns(lags)].to_numpy(float)
     y = pdf["target"].to_numpy(float)
     sid = int(pdf["series_id"].iloc[0])
-    net = TanhNet(lags, hidden, np.random.default_rng([seed, sid & 0x7FFFFFFF]))
-    w, _ = train_damped(net, x, y, epochs)
-    pred = net.forward(w, x)[0]
+    weights, _ = fit_network(x, y, hidden, epochs, np.random.default_rng([seed, sid & 0x7FFFFFFF]))
+    pred = predict(weights, x)
     return pd.DataFrame({"series_id": np.full(len(y), sid, dtype=np.int64),
                          "year": pdf["year"].to_numpy(dtype=np.int32), "actual": y, "predicted": pred})
 
@@ -128,8 +108,6 @@ def network_history(pdf: pd.DataFrame, lags: int = 10, hidden: int = 5, epochs:
     x = pdf[lag_columns(lags)].to_numpy(float)
     y = pdf["target"].to_numpy(float)
     sid = int(pdf["series_id"].iloc[0])
-    net = TanhNet(lags, hidden, np.random.default_rng([seed, sid & 0x7FFFFFFF]))
-    _, hist = train_damped(net, x, y, epochs)
-    return pd.DataFrame({"series_id": np.full(len(hist), sid, dtype=np.int64),
-                         "epoch": np.array([h[0] for h in hist], dtype=np.int32),
-                         "sse": np.array([h[1] for h in hist], dtype=float)})
+    _, losses = fit_network(x, y, hidden, epochs, np.random.default_rng([seed, sid & 0x7FFFFFFF]))
+    return pd.DataFrame({"series_id": np.full(len(losses), sid, dtype=np.int64),
+                         "epoch": np.arange(1, len(losses) + 1, dtype=np.int32), "sse": losses})

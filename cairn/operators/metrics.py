@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.operators.windows import range_bucket
+
 
 def _div0(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
@@ -105,15 +107,15 @@ def _score_counts(df: DataFrame, label: str, score: str, positive=1) -> DataFram
 def cumulative_from_top(counts: DataFrame, order: str, cols: Sequence[str], buckets: int = 64) -> DataFrame:
     """Running sums of ``cols`` from the largest ``order`` value down (inclusive).
 
-    Distinct values are range-partitioned into ``buckets`` slices; sums run
-    inside each slice and add the totals of all higher slices (one small row per
-    slice), so no single task sees the whole curve.
+    Values fall into ``buckets`` ranges; sums run inside each range and add the
+    totals of all higher ranges (one small row per range), so no single task
+    sees the whole curve.
     """
-    ranged = counts.repartitionByRange(buckets, F.col(order).desc()).withColumn("_part", F.spark_partition_id())
+    ranged = counts.withColumn("_part", range_bucket(counts, order, buckets))
     w = Window.partitionBy("_part").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(w).alias(f"_cum_{c}") for c in cols])
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
-    ow = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ow = Window.orderBy(F.col("_part").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_tot_{c}").over(ow), F.lit(0)).alias(f"_off_{c}")
                                        for c in cols])
     out = local.join(F.broadcast(offsets), "_part")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.operators import sampling
-from cairn.operators.windows import bucketed_rank
+from cairn.operators.windows import bucketed_rank, range_bucket
 
 
 def _q(c: str) -> Column:
@@ -114,7 +114,7 @@ def sort(df: DataFrame, cols: Sequence[str], descending: Sequence[bool] | bool =
 def row_index(df: DataFrame, order_by: str, name: str = "_pos", buckets: int = 64) -> DataFrame:
     """0-based global position in ``order_by`` order (distinct values expected),
     computed per range bucket with small offsets rather than one global window."""
-    ranged = df.repartitionByRange(buckets, order_by).withColumn("_part", F.spark_partition_id())
+    ranged = df.withColumn("_part", range_bucket(df, order_by, buckets))
     return bucketed_rank(ranged, [order_by], "_part", rank_name=name).drop("_part")
 
 

@@ -43,14 +43,16 @@ def group_mean_var(df: DataFrame, by: str | Sequence[str], col: str, prefix: str
     )
 
 
+def deviation(x: Column) -> Column:
+    """Population deviation, exactly 0 for a constant column whatever rounding the partial sums leave."""
+    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(F.stddev_pop(x))
+
+
 def guarded_corr(a: Column, b: Column) -> Column:
-    """Population covariance over the product of population deviations, where a
-    zero deviation is replaced by 1 (a constant column correlates 0)."""
-    sa = F.stddev_pop(a)
-    sb = F.stddev_pop(b)
-    sa = F.when(sa == 0, F.lit(1.0)).otherwise(sa)
-    sb = F.when(sb == 0, F.lit(1.0)).otherwise(sb)
-    return F.covar_pop(a, b) / (sa * sb)
+    """Population covariance over the product of population deviations; a constant
+    column correlates 0."""
+    sa, sb = deviation(a), deviation(b)
+    return F.when((sa == 0) | (sb == 0), F.lit(0.0)).otherwise(F.covar_pop(a, b) / (sa * sb))
 
 
 def group_corr_matrix(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
@@ -231,43 +233,21 @@ def pairwise_corr(a: Column, b: Column) -> Column:
     both = a.isNotNull() & b.isNotNull()
     aa = F.when(both, a)
     bb = F.when(both, b)
-    sa = F.stddev_pop(aa)
-    sb = F.stddev_pop(bb)
+    sa, sb = deviation(aa), deviation(bb)
     return F.when((sa > 0) & (sb > 0), F.covar_pop(aa, bb) / (sa * sb))
 
 
-WIDE = 6
-
-
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson matrix on pairwise-complete rows, long form ``(a, b, r)``.
 
-    Up to ``WIDE`` columns this is one aggregate of guarded moments; wider
-    matrices use per-partition cross-product sums (:func:`pairwise_sums`),
-    which keep the aggregate to a few hundred numbers however many pairs.
+    Cross-product sums per partition (:func:`pairwise_sums`) keep the aggregate to a
+    few numbers per pair of columns; ``r`` is null where a deviation is 0.
     """
-    if len(cols) > WIDE:
-        import math
-        m = corr_matrix_local(df, cols)
-        rows = [(a, b, None if math.isnan(m[i, j]) else float(m[i, j]))
-                for i, a in enumerate(cols) for j, b in enumerate(cols)]
-        return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(F.stddev_pop(_q(a)).alias(f"sd{i}"))
-        for j, b in enumerate(cols):
-            if i < j:
-                aggs.append(pairwise_corr(_q(a).cast("double"), _q(b).cast("double")).alias(f"r_{i}_{j}"))
-    wide = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                r = F.when(F.col(f"sd{i}") > 0, F.lit(1.0))
-            else:
-                r = F.col(f"r_{min(i, j)}_{max(i, j)}")
-            cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*cells)))
+    import math
+    m = corr_matrix_local(df, cols)
+    rows = [(a, b, None if math.isnan(m[i, j]) else float(m[i, j]))
+            for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 
 def pairwise_sums(df: DataFrame, cols: Sequence[str]):
@@ -276,16 +256,16 @@ def pairwise_sums(df: DataFrame, cols: Sequence[str]):
     Each partition reduces its rows to four d x d matrices with NumPy (pair
     counts, sums and sums of squares of a over rows where b is present, and
     sums of a*b); the matrices are summed cell by cell with a partial
-    aggregate. Values are shifted by the column means first for numerical
-    stability. Returns ``(n, sa, saa, sab)`` as NumPy arrays.
+    aggregate. Values are shifted by the column's smallest value first: the sums of
+    a constant column are then exactly 0. Returns ``(n, sa, saa, sab)`` as NumPy arrays.
     """
     import numpy as np
     import pandas as pd
 
     cols = list(cols)
     d = len(cols)
-    means = df.agg(*[F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    shift = np.array([means[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
+    lowest = df.agg(*[F.min(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([lowest[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
     names = [f"c{i}" for i in range(d)]
 
     def part(batches):
@@ -317,11 +297,11 @@ def corr_matrix_local(df: DataFrame, cols: Sequence[str]):
 
     n, sa, saa, sab = pairwise_sums(df, cols)
     sb = sa.T
-    sbb = saa.T
     with np.errstate(invalid="ignore", divide="ignore"):
         cov = n * sab - sa * sb
-        va = n * saa - sa * sa
-        vb = n * sbb - sb * sb
+        # A column may be constant on the rows it shares with another: what is left is rounding.
+        va = np.where(n * saa - sa * sa > 1e-13 * n * saa, n * saa - sa * sa, 0.0)
+        vb = va.T
         r = cov / np.sqrt(va * vb)
     r[~((va > 0) & (vb > 0))] = np.nan
     np.fill_diagonal(r, np.where(np.diag(va) > 0, 1.0, np.nan))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,15 +52,27 @@ def bucketed_rank(df: DataFrame, order_cols: Sequence[str], bucket_col: str, by:
     )
 
 
+def range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
+    """The range that a value of ``col`` falls in, from 0 up, as a function of the value alone.
+
+    The ranges' lower ends are found once, so every later pass, and every retried
+    task, puts a value in the same range. Nulls share the lowest range.
+    """
+    parts = df.select(col).repartitionByRange(buckets, col).groupBy(F.spark_partition_id().alias("_part"))
+    lows = parts.agg(F.min(col).alias("_low")).where("_low IS NOT NULL").orderBy("_low").collect()
+    bucket = F.lit(0)
+    for row in lows[1:]:
+        bucket = bucket + F.coalesce(F.col(col) >= F.lit(row["_low"]), F.lit(False)).cast("int")
+    return bucket
+
+
 def dense_rank_values(df: DataFrame, col: str, rank_name: str = "rank") -> DataFrame:
     """Map each distinct value of ``col`` to its 0-based rank among distinct values.
 
-    Distinct values are range-partitioned so each partition holds a contiguous
-    slice; ranks inside a slice plus the sizes of earlier slices give the global
-    dense rank. Returns ``(col, rank)``.
+    Ranks inside each range of values plus the sizes of the lower ranges give the
+    global dense rank. Returns ``(col, rank)``.
     """
     distinct = df.select(col).filter(F.col(col).isNotNull()).distinct()
     n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = distinct.repartitionByRange(n_parts, col).withColumn("_part", F.spark_partition_id())
-    # A partition id is stable here: the range bounds come from the data itself.
+    ranged = distinct.withColumn("_part", range_bucket(distinct, col, n_parts))
     return bucketed_rank(ranged, [col], "_part", rank_name=rank_name).drop("_part")

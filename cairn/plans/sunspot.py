@@ -43,8 +43,7 @@ def linear_autoregression(spark: SparkSession, data_dir: str, lags: int = LAGS)
 
 def neural_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS, hidden: int = 5,
                     epochs: int = 50) -> DataFrame:
-    """One-step-ahead forecasts per series from a 10-5-1 tanh network with direct
-    input-output links, trained by damped Gauss-Newton steps (series under 11 years give no rows)."""
+    """One-step-ahead forecasts per series from a 10-5-1 tanh network, trained by damped Gauss-Newton steps (series under 11 years give no rows)."""
     pats = lag_patterns(spark, data_dir, lags)
     return pats.groupBy("series_id").applyInPandas(
         lambda pdf: forecast.network_forecast(pdf, lags, hidden, epochs),

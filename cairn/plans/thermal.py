@@ -122,7 +122,7 @@ def temperature_models(spark: SparkSession, data_dir: str, runs: int = 10, trees
 
 def shapley_values(spark: SparkSession, data_dir: str, target: str = "aveOralM", permutations: int = 8,
                    trees: int = 50, seed: int = SEED) -> DataFrame:
-    """Sampled-permutation Shapley contributions of a forest, per subject and feature.
+    """Sampled-permutation Shapley contributions of a forest, for every complete subject and feature.
 
     For each subject and seeded permutation, features switch one at a time from
     the training means (the background) to the subject's values; a feature's
@@ -131,11 +131,11 @@ def shapley_values(spark: SparkSession, data_dir: str, target: str = "aveOralM",
     Columns: subject_id, feature, shap, mean_abs (the feature's mean |shap|).
     """
     df, names = encoded(load(spark, data_dir))
-    train, _ = _scaled_split(df, names, seed)
+    train, test = _scaled_split(df, names, seed)
     model = models.forest_regressor(label=target, trees=trees, seed=seed).fit(_vector(train, names))
     base = train.agg(*[F.avg(c).alias(c) for c in names]).first()
     d = len(names)
-    rows = train.select(KEY, F.array(*[F.col(c).cast("double") for c in names]).alias("x"))
+    rows = train.unionByName(test).select(KEY, F.array(*[F.col(c).cast("double") for c in names]).alias("x"))
     perm = rows.withColumn("perm", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))))
     # order of features in this permutation: sort positions by a seeded hash
     order = F.transform(F.sort_array(F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda j: F.struct(

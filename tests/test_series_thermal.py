@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.operators.forecast import TanhNet
+from cairn.operators import forecast
 from cairn.plans import sunspot as SU
 from cairn.plans import thermal as TH
 from tests.oracle import assert_same
@@ -35,18 +35,27 @@ def test_autoregression_matches_lstsq(spark, sf01):
         assert np.allclose(mine[["intercept"] + [f"lag_{j}" for j in range(1, 11)]].to_numpy(), beta, atol=1e-8)
 
 
-def test_network_jacobian_finite_differences():
+def test_network_sensitivities_match_finite_differences():
     rng = np.random.default_rng(1)
-    net = TanhNet(3, 2, rng)
-    x = rng.normal(size=(5, 3))
-    jac = net.jacobian(net.w, x)
-    eps = 1e-6
-    for k in range(len(net.w)):
-        w1, w2 = net.w.copy(), net.w.copy()
-        w1[k] += eps
-        w2[k] -= eps
-        num = (net.forward(w1, x)[0] - net.forward(w2, x)[0]) / (2 * eps)
-        assert np.allclose(jac[:, k], num, atol=1e-6)
+    weights = forecast.starting_weights(3, 2, rng)
+    x, eps = rng.normal(size=(5, 3)), 1e-6
+    exact, column = forecast.sensitivities(weights, x), 0
+    for w in weights:
+        for at in np.ndindex(w.shape):
+            held = w[at]
+            w[at] = held + eps
+            above = forecast.predict(weights, x)
+            w[at] = held - eps
+            below = forecast.predict(weights, x)
+            w[at] = held
+            assert np.allclose(exact[:, column], (above - below) / (2 * eps), atol=1e-6)
+            column += 1
+
+
+def test_training_error_falls_every_epoch(spark, sf01):
+    history = SU.forecast_history(spark, sf01).toPandas().sort_values(["series_id", "epoch"])
+    for _, g in history.groupby("series_id"):
+        assert len(g) <= 50 and (np.diff(g.sse) < 0).all() and list(g.epoch) == list(range(1, len(g) + 1))
 
 
 def test_forecast_beats_series_spread(spark, sf01):
