@@ -118,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Seq
     """
     host, path = url_parts(F.col("url").cast("string"))
     urls = stored(pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path")), "urls")
-    words = host_words(urls.select("host").distinct(), word_counts(pages))
+    words = host_words(urls.select("host").distinct(), stored(word_counts(pages), "word-counts"))
     named = urls.join(words, "host", "left").select(
         "id", "host", "path", F.coalesce("host_words", F.array().cast("array<string>")).alias("names"))
     bucket = lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
