@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from cairn.session import scratch_path
@@ -42,6 +43,20 @@ def stars(keys: DataFrame) -> DataFrame:
     return keys.join(smallest, "key").where("node != other").select("node", "other").distinct()
 
 
+def slot_bitmap(slots: DataFrame, bits: int) -> Broadcast:
+    """A bitmap of ``2 ** bits`` bits with the bits in column ``slot`` set, sent to every task."""
+    words = (slots.select(F.shiftright("slot", 6).alias("word"), "slot").groupBy("word")
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("set")).toPandas())
+    bitmap = np.zeros(1 << (bits - 6), np.int64)
+    bitmap[words["word"]] = words["set"]
+    return slots.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def in_bitmap(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Which of ``slots`` are set."""
+    return (bitmap[slots >> 6] >> (slots & 63)) & 1 > 0
+
+
 def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps every row whose ``column`` occurs in ``members``, and few others.
 
@@ -49,15 +64,11 @@ def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFra
     that a following join shuffles little more than its matches. The join still decides.
     """
     slot = F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
-    words = (members.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("set")).toPandas())
-    bitmap = np.zeros(1 << (bits - 6), np.int64)
-    bitmap[words["word"]] = words["set"]
-    handle = members.sparkSession.sparkContext.broadcast(bitmap)
+    handle = slot_bitmap(members.select(slot.alias("slot")), bits)
 
     @F.pandas_udf("boolean")
     def there(slots: pd.Series) -> pd.Series:
-        return pd.Series((handle.value[slots.to_numpy() >> 6] >> (slots.to_numpy() & 63)) & 1 > 0)
+        return pd.Series(in_bitmap(handle.value, slots.to_numpy()))
 
     return lambda rows: rows.where(there(slot))
 

@@ -23,7 +23,8 @@ BATCH_BYTES = 2_000_000
 _NOTHING, _BREAK = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base, and of its inverse."""
     if len(_powers[0]) < n:
         size = max(n, BATCH_BYTES + 1)
         for k, base in enumerate((_BASE, _BASE_INVERSE)):
@@ -59,7 +60,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if inside[0]:
         turns = np.concatenate([[0], turns])
     starts, ends = turns[0::2], turns[1::2]
-    power, inverse = _power_tables(len(raw) + 1)
+    power, inverse = power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[raw] * power[:len(raw)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
