@@ -384,9 +384,20 @@ def bin_index(x: Column, lo: float, hi: float, bins: int) -> Column:
     return F.least(raw, F.lit(bins)).cast("int")
 
 
+def _bin_by_edges(x: Column, lo: float, hi: float, bins: int) -> Column:
+    """Equal-width bin of ``x`` by the rounded edges ``lo + k * width``: the division alone can be one bin off."""
+    guess = bin_index(x, lo, hi, bins)
+    if hi == lo:
+        return guess
+    width = (hi - lo) / bins
+    return (F.when(x < F.lit(lo) + (guess - 1) * F.lit(width), guess - 1)
+            .when((guess < bins) & (x >= F.lit(lo) + guess * F.lit(width)), guess + 1).otherwise(guess))
+
+
 def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
     """Equal-width counts per column over ``[min, max]``: ``(column, bin, lo, hi, count)``.
 
+    A bin holds the values in ``[lo, hi)`` as listed, the last one also the maximum.
     Empty bins are listed with count 0; a constant column gives one bin with
     ``lo = hi = min``. Bounds are one aggregate; counting is one more.
     """
@@ -398,15 +409,16 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
         lo, hi = bounds[c]
         if lo is None:
             continue
-        cells.append(F.struct(F.lit(c).alias("column"), bin_index(_q(c).cast("double"), lo, hi, bins).alias("bin"),
+        cells.append(F.struct(F.lit(c).alias("column"), _bin_by_edges(_q(c).cast("double"), float(lo), float(hi), bins).alias("bin"),
                               _q(c).isNotNull().alias("_present")))
         nb = 1 if hi == lo else bins
+        lo, hi = float(lo), float(hi)
         width = (hi - lo) / bins
         for b in range(1, nb + 1):
             if hi == lo:
-                grid.append((c, b, float(lo), float(hi)))
+                grid.append((c, b, lo, hi))
             else:
-                grid.append((c, b, float(lo + (b - 1) * width), float(hi) if b == bins else float(lo + b * width)))
+                grid.append((c, b, lo + (b - 1) * width, hi if b == bins else lo + b * width))
     if not cells:
         return spark.createDataFrame([], "column string, bin int, lo double, hi double, count bigint")
     counts = (

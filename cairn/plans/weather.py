@@ -211,13 +211,10 @@ edges AS (
   SELECT bin, lo + (bin - 1) * ((hi - lo) / 50) AS lo,
          CASE WHEN bin = 50 THEN hi ELSE lo + bin * ((hi - lo) / 50) END AS hi
   FROM bins, b WHERE hi > lo
-  UNION ALL SELECT 1, lo, hi FROM b WHERE hi = lo),
-c AS (
-  SELECT CASE WHEN b.hi = b.lo THEN 1
-              ELSE CAST(least(floor((x - b.lo) * 50 / (b.hi - b.lo)) + 1, 50) AS INTEGER) END AS bin,
-         count(*) AS n
-  FROM u, b GROUP BY 1)
-SELECT e.bin, e.lo, e.hi, CAST(coalesce(c.n, 0) AS BIGINT) AS count FROM edges e LEFT JOIN c USING (bin)
+  UNION ALL SELECT 1, lo, hi FROM b WHERE hi = lo)
+SELECT e.bin, e.lo, e.hi, count(u.x) AS count
+FROM edges e CROSS JOIN b LEFT JOIN u ON u.x >= e.lo AND (u.x < e.hi OR (u.x = e.hi AND e.hi = b.hi))
+GROUP BY ALL
 """
 
 DENSITY_GRID_SQL = _OBS + """

@@ -95,12 +95,10 @@ WITH b AS (SELECT min({c}) AS lo, max({c}) AS hi FROM wine_samples),
 bins AS (SELECT CAST(g AS INTEGER) AS bin FROM range(1, 31) t(g)),
 edges AS (SELECT bin, lo + (bin - 1) * ((hi - lo) / 30) AS lo,
                  CASE WHEN bin = 30 THEN hi ELSE lo + bin * ((hi - lo) / 30) END AS hi FROM bins, b WHERE hi > lo
-          UNION ALL SELECT 1, lo, hi FROM b WHERE hi = lo),
-c AS (SELECT CASE WHEN b.hi = b.lo THEN 1
-                  ELSE CAST(least(floor(({c} - b.lo) * 30 / (b.hi - b.lo)) + 1, 30) AS INTEGER) END AS bin,
-             count(*) AS n FROM wine_samples, b WHERE {c} IS NOT NULL GROUP BY 1)
-SELECT '{c}' AS "column", e.bin, e.lo, e.hi, CAST(coalesce(c.n, 0) AS BIGINT) AS count
-FROM edges e LEFT JOIN c USING (bin))""" for c in MEASURES)
+          UNION ALL SELECT 1, lo, hi FROM b WHERE hi = lo)
+SELECT '{c}' AS "column", e.bin, e.lo, e.hi, count(w.{c}) AS count
+FROM edges e CROSS JOIN b LEFT JOIN wine_samples w ON w.{c} >= e.lo AND (w.{c} < e.hi OR (w.{c} = e.hi AND e.hi = b.hi))
+GROUP BY ALL)""" for c in MEASURES)
 
 IQR_FILTER_SQL = (
     "WITH q AS (SELECT "

@@ -138,3 +138,13 @@ def test_data_dictionary(spark):
     from cairn.sources.files import data_dictionary
     d = data_dictionary(spark, [("BMI", "int", "body mass"), ("Age", "int", "band")], {"Age": "age band 1-13"})
     assert {r["column"]: r["description"] for r in d.collect()} == {"BMI": "body mass", "Age": "age band 1-13"}
+
+
+def test_histogram_counts_by_listed_edges(spark):
+    values = [round(k * 0.01, 2) for k in range(167)] + [None]
+    df = spark.createDataFrame([(v, 4.0) for v in values], "x double, same double")
+    got = stats.histogram(df, ["x", "same"], 30).collect()
+    for r in got:
+        if r.column == "x":
+            assert r["count"] == sum(v is not None and (r.lo <= v < r.hi or v == r.hi == 1.66) for v in values)
+    assert [(r.bin, r.lo, r.hi, r["count"]) for r in got if r.column == "same"] == [(1, 4.0, 4.0, 168)]
