@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cairn.functions import columns as C
 from cairn.operators import clean, features, metrics, relational, stats, udf
 from cairn.operators.windows import lag_matrix
+from cairn.plans import housing
 
 
 def test_floor_division_and_modulo_follow_python(spark):
@@ -148,3 +149,10 @@ def test_histogram_counts_by_listed_edges(spark):
         if r.column == "x":
             assert r["count"] == sum(v is not None and (r.lo <= v < r.hi or v == r.hi == 1.66) for v in values)
     assert [(r.bin, r.lo, r.hi, r["count"]) for r in got if r.column == "same"] == [(1, 4.0, 4.0, 168)]
+
+
+def test_split_keeps_districts_without_income(spark):
+    rows = [(i, None if i < 10 else 1.0 + i % 5) for i in range(60)]
+    got = housing.stratified_test_set(spark.createDataFrame(rows, "district_id long, median_income double")).collect()
+    assert len(got) == 60
+    assert sum(r.split == "test" for r in got if r.median_income is None) == 2
