@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cairn.session import scratch_path
 
@@ -57,11 +57,10 @@ def in_bitmap(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 6] >> (slots & 63)) & 1 > 0
 
 
-def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps every row whose ``column`` occurs in ``members``, and few others.
+def occurs(column: str, members: DataFrame, bits: int = 26) -> Column:
+    """A condition that holds for every row whose ``column`` occurs in ``members``, and for few others.
 
-    It tests one bit of a bitmap of fixed size (8 MB at most) that goes to every task, so
-    that a following join shuffles little more than its matches. The join still decides.
+    It tests one bit of a bitmap of fixed size (8 MB at most) that goes to every task.
     """
     slot = F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
     handle = slot_bitmap(members.select(slot.alias("slot")), bits)
@@ -70,7 +69,13 @@ def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFra
     def there(slots: pd.Series) -> pd.Series:
         return pd.Series(in_bitmap(handle.value, slots.to_numpy()))
 
-    return lambda rows: rows.where(there(slot))
+    return there(slot)
+
+
+def likely(column: str, members: DataFrame, bits: int = 26) -> Callable[[DataFrame], DataFrame]:
+    """A filter by :func:`occurs`, so that a following join shuffles little more than its matches. The join still decides."""
+    found = occurs(column, members, bits)
+    return lambda rows: rows.where(found)
 
 
 def components(links: DataFrame) -> DataFrame:
