@@ -125,14 +125,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Seq
     tokens = F.concat("names", F.filter(F.split(F.lower("path"), r"[^\p{L}]+"), lambda word: word != ""))
     named = stored(named.select("id", "host", "path", F.transform(tokens, bucket).alias("words"),
                                 F.arrays_overlap("names", F.array(*map(F.lit, unwanted))).alias("bad")), "url-words")
-    seen = np.ones((2, BUCKETS))
+    seen = np.zeros((2, BUCKETS))
     for r in named.select("bad", F.explode("words").alias("word")).groupBy("bad", "word").count().toPandas().itertuples():
         seen[int(r.bad), r.word] += r.count
     listed = pages.sparkSession.range(1).select(F.array(*(bucket(F.lit(w)) for w in unwanted))).first()[0]
     np.add.at(seen[1], listed, 1)
     sizes = {r.bad: r["count"] for r in named.groupBy("bad").count().collect()}
     prior = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1))
-    ratio = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
+    # Each class gets one word more in all, shared out over the words that occur, so a rare class keeps its own words.
+    known = seen.sum(axis=0) > 0
+    seen[:, known] += 1 / known.sum()
+    ratio = np.zeros(BUCKETS)
+    ratio[known] = np.log(seen[1, known] / seen[1].sum()) - np.log(seen[0, known] / seen[0].sum())
 
     @F.pandas_udf("double")
     def score(words: pd.Series) -> pd.Series:

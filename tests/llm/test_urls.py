@@ -49,3 +49,15 @@ def test_unwanted_words_inside_names(spark):
     for i, host in enumerate(hosts):
         assert got[i].verdict == ("block" if "casino" in host or "spam" in host else "allow"), host
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), urls.RULES).count() == 0
+
+
+def test_rare_unwanted_urls_at_two_sizes(spark):
+    page = "<p>casino win garden river stone music travel news</p>"
+    good = ["garden", "river", "stone", "music", "travel", "news"]
+    hosts = [f"{a}-{b}.net" for a in good for b in good if a != b] * 6 + ["casino-win.net"] * 5  # 5 of 185 are unwanted
+    verdicts = []
+    for times in (1, 20):
+        rows = [(i, f"http://{h}/page/{i}", page) for i, h in enumerate(hosts * times)]
+        judged = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [])
+        verdicts.append({(r.host, r.verdict) for r in judged.select("host", "verdict").distinct().collect()})
+    assert verdicts[0] == verdicts[1] == {(h, "block" if "casino" in h else "allow") for h in hosts}
