@@ -55,11 +55,12 @@ def repetition_rates(docs: DataFrame, source: str = "source", text: str = "text"
 
 
 def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", seed: int = 1,
-        weights: DataFrame | None = None, temperature: float = 0.7, epochs: float = 1.0) -> DataFrame:
+        weights: DataFrame | None = None, temperature: float = 0.7, epochs: float = 1.0, with_place: bool = False) -> DataFrame:
     """``docs`` with every row repeated (or left out) to meet the target weights, in random order.
 
     The columns stay as they are, whatever their names. Repeated rows are drawn
-    alike. Rows of a source without weight or text do not appear.
+    alike. Rows of a source without weight or text do not appear. ``with_place`` adds each row's place in
+    the random order as a last column, under a name that ``docs`` does not have, for steps that lose the order of rows.
     """
     rates = stored(repetition_rates(docs, source, text, weights, temperature, epochs)
                    .select("key", poisson_steps(F.col("rate")).alias("steps")), "rates")
@@ -69,7 +70,13 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str =
         F.filter("steps", lambda step: step <= uniform(F.col("mark"), seed=seed))).alias("times"))
     copies = (drawn.where("times > 0").select("row", "mark", F.explode(F.sequence(F.lit(1), "times")).alias("copy"))
               .select("row", F.xxhash64("mark", "copy").alias("place")))
-    return copies.repartition("place").sortWithinPartitions("place").select("row.*")
+    mixed = copies.repartition("place").sortWithinPartitions("place")
+    if not with_place:
+        return mixed.select("row.*")
+    name = "_place"
+    while name in {c.lower() for c in docs.columns}:
+        name = "_" + name
+    return mixed.select("row.*", F.col("place").alias(name))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Token ids of a corpus as Parquet files made for selective reads.
 
-A token file holds its documents in ascending id order. Ids lie in a list column of
+A token file holds its documents in ascending id order, or in the order of a given column. Ids lie in a list column of
 32-bit integers with a dictionary, the numbers about a document in delta-encoded
 columns. Small pages with page indexes let a reader skip to a range of documents, and
 readers of the numbers alone never touch the ids.
@@ -77,16 +77,16 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, self.words.findall(text.lower())))
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
-    """Encode (doc_id, text) and write token files to ``path`` in ascending doc_id order.
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, order: str = "doc_id") -> None:
+    """Encode (doc_id, text) and write token files to ``path`` in ascending order of the column ``order``.
 
     Columns: doc_id, part (number of the file's range), first (ids before the document
     in its range), n_tokens, ids. ``end_id`` ends every document, so a null or empty
-    text has that id alone. Null doc_ids come first; rows with equal ids are ordered by text.
+    text has that id alone. Nulls come first; rows with equal values are ordered by doc_id and text.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(order).alias("order"))
     end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 ], names=["doc_id", "part", "first", "n_tokens", "ids"])
                 first += int(bounds[-1])
 
-    ordered = docs.repartitionByRange("doc_id", F.length("text")).sortWithinPartitions("doc_id", "text")
+    ordered = docs.repartitionByRange("order", "doc_id", F.length("text")).sortWithinPartitions("order", "doc_id", "text").drop("order")
     kind = docs.schema["doc_id"].dataType.simpleString()
     (ordered.mapInArrow(encode, f"doc_id {kind}, part int, first bigint, n_tokens bigint, ids array<int>").write
      .option("parquet.writer.version", "v2").option("parquet.block.size", ROW_GROUP_BYTES)
@@ -139,10 +139,10 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
     return tokens.mapInArrow(check, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in others) + ", ids_crc32 bigint")
 
 
-def token_dataset(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def token_dataset(docs: DataFrame, tokenizer_file: str | None = None, order: str = "doc_id") -> DataFrame:
     """Write the token files of ``docs`` to the shared scratch folder and return them as read back."""
     path = scratch_path(docs.sparkSession, "tokens")
-    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=order)
     return read_tokens(docs.sparkSession, path)
 
 

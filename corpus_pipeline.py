@@ -30,13 +30,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated to the target weights of their sources, in random order."""
-    return mixing.mix(docs)
+    """Documents repeated to the target weights of their sources, in random order; the last column holds their place."""
+    return mixing.mix(docs, with_place=True)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, read back from the token files."""
-    return tokens.token_dataset(docs)
+    """Token ids of every document in the mix's random order, read back from the token files."""
+    return tokens.token_dataset(docs, order=docs.columns[-1])
 
 
 STAGES = [
