@@ -24,9 +24,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    found = decontaminate.find_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(linking.stored(found, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark passage. The text alone decides, so doc_id may be null or repeated."""
+    mark = F.unhex(F.md5(F.col("text").cast("string")))
+    found = decontaminate.find_copies(docs.select(mark.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = linking.stored(found.select(F.col("doc_id").alias("_leak")).distinct(), "leaks")
+    return docs.join(found, mark == found["_leak"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,3 +13,13 @@ def test_tokens_keep_the_random_order(spark):
     assert got == want and got != sorted(got)
     repeated = {i for i in got if got.count(i) > 1}
     assert sum(a == b for a, b in zip(got, got[1:])) < len(repeated) / 4
+
+
+def test_benchmark_copies_with_null_and_repeated_ids(spark, tmp_path):
+    passage = " ".join(f"question{i}" for i in range(40))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, passage), (None, "clean without id"), (7, f"see {passage}"), (7, "clean with the same id"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4]}
