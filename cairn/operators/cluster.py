@@ -210,6 +210,33 @@ def canopy_local(t2: float):
     return run
 
 
+def canopy_centres(points: DataFrame, t2: float, group: int = 500) -> DataFrame:
+    """Centres of one greedy canopy pass over unit-length sparse vectors (cosine): ``(key, term, w)``.
+
+    ``points`` is ``(key, term, w, h)``, visited in order of ``h``. Each round takes the first ``group`` open
+    points, finds the centres among them in one task, and closes all points within ``t2`` of these.
+    That gives the centres of a pass over all points at once, whatever the size of the group.
+    """
+    points = cut_lineage(points)
+    left = cut_lineage(points.select("key", "h").distinct())
+    centres = points.select("key", "term", "w").limit(0)
+    while not left.isEmpty():
+        first = cut_lineage(left.orderBy("h", "key").limit(group))
+        new = cut_lineage(points.join(first.select("key"), "key").withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(
+            canopy_local(t2), "key string, term string, w double"))
+        centres = centres.unionByName(new)
+        near = canopy_products(points.join(left.select("key"), "key", "left_semi"), new).groupBy("key").agg(F.max("dot").alias("dot"))
+        left = cut_lineage(left.join(first.select("key"), "key", "left_anti").join(near, "key", "left")
+                           .where(F.lit(1.0) - F.coalesce("dot", F.lit(0.0)) >= t2).select("key", "h"))
+    return centres
+
+
+def canopy_products(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Scalar product of every point and centre that share a term: ``(key, centre, dot)``."""
+    others = centres.select(F.col("key").alias("centre"), "term", F.col("w").alias("_cw"))
+    return points.join(others, "term").groupBy("key", "centre").agg(F.sum(F.col("w") * F.col("_cw")).alias("dot"))
+
+
 def _cfg_distances(vectors: DataFrame, norms: DataFrame, centroids: DataFrame, key: str,
                    measures: dict[int, str]) -> DataFrame:
     """``(cfg, key, cluster, distance)`` for every configuration, document and centroid."""

@@ -3,13 +3,14 @@ capped word counts, size profiles, distinct-word estimates and term vectors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import cluster as CL
 from cairn.operators import sampling
 from cairn.operators import text as T
 from cairn.operators.windows import dense_rank_values
+from cairn.session import cut_lineage
 from cairn.sources.files import read_table
 
 MIN_COUNT = 3
@@ -130,35 +131,23 @@ def cluster_sweep(spark: SparkSession, data_dir: str, ks=range(1, 11), measures=
                                        "intra_density double")
 
 
-def canopy_seeds(spark: SparkSession, data_dir: str, t2: float = 0.9, buckets: int | None = None,
-                 seed: int = 42) -> DataFrame:
+def canopy_seeds(spark: SparkSession, data_dir: str, t2: float = 0.9, group: int = 500, seed: int = 42) -> DataFrame:
     """Canopy centres of the book vectors (cosine), to seed k-means.
 
-    A greedy canopy pass runs inside each hash bucket of books, then once more
-    over the bucket centres. Centres are pairwise at least ``t2`` apart, so their
-    number is bounded by how many such points the unit sphere holds, not by the
-    number of books. Returns each book with its nearest centre and distance.
+    Books are visited in a seeded order; one becomes a centre if no earlier centre is
+    within ``t2``. Returns each book with its nearest centre and distance. A book without
+    any term of weight has no direction, so both are null.
     """
     vec = book_vectors(spark, data_dir)
     norm = vec.groupBy("name").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_n"))
-    unit = vec.join(norm, "name").filter(F.col("_n") > 0).select(
-        F.col("name").alias("key"), "term", (F.col("w") / F.col("_n")).alias("w"))
-    unit = unit.withColumn("h", sampling.seeded_hash("key", seed))
-    n_books = unit.select("key").distinct().count()
-    b = buckets or max(1, n_books // 2000)
-    local = unit.withColumn("_b", F.pmod(F.xxhash64("key"), F.lit(b))).groupBy("_b").applyInPandas(
-        lambda pdf: CL.canopy_local(t2)(pdf.drop(columns=["_b"])), "key string, term string, w double")
-    centres = local.withColumn("h", sampling.seeded_hash("key", seed)).withColumn("_g", F.lit(0))
-    merged = centres.groupBy("_g").applyInPandas(lambda pdf: CL.canopy_local(t2)(pdf.drop(columns=["_g"])),
-                                                 "key string, term string, w double")
-    # one row per canopy centre: bounded by the packing argument above
-    ids = merged.select("key").distinct().withColumn("canopy", F.dense_rank().over(Window.orderBy("key")) - 1)
-    cents = merged.join(ids, "key").select(F.col("canopy").alias("cluster"), "term", "w")
-    vectors = unit.select(F.col("key").alias("name"), "term", "w")
-    norms = vectors.groupBy("name").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("_norm"))
-    dist = CL._distances(vectors, norms, cents, "name", "cosine")
-    best = CL._assign(dist, "name")
-    return best.select("name", F.col("cluster").cast("int").alias("canopy"), "distance")
+    unit = cut_lineage(vec.join(norm, "name").filter(F.col("_n") > 0).select(
+        F.col("name").alias("key"), "term", (F.col("w") / F.col("_n")).alias("w"), sampling.seeded_hash("name", seed).alias("h")))
+    centres = cut_lineage(CL.canopy_centres(unit, t2, group))
+    ids = dense_rank_values(centres.select("key"), "key", "canopy").withColumnRenamed("key", "centre")
+    best = (CL.canopy_products(unit, centres).join(ids, "centre").groupBy("key")
+            .agg(F.min(F.struct((F.lit(1.0) - F.col("dot")).alias("distance"), "canopy")).alias("best")))
+    return load(spark, data_dir).select("name").join(best.withColumnRenamed("key", "name"), "name", "left").select(
+        "name", F.col("best.canopy").cast("int").alias("canopy"), "best.distance")
 
 
 # ----------------------------------------------------------- reference SQL
