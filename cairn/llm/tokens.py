@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -29,16 +30,32 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 PAGE_ROWS = 2000
 CACHE_WORDS = 800_000
+BROADCAST_FILES = 1_000_000
+# The rule of the tokenizers whose words can be encoded one by one.
+WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# All that the rule takes for white space. Python adds the separators U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+@cache
+def character_ranges(kinds: str) -> str:
+    """Characters of Unicode 3.2 whose general category begins with one of ``kinds``, as ranges for a pattern's class.
+
+    Python and the tokenizer library agree on these characters; both know later ones, but not the same.
+    """
+    old = unicodedata.ucd_3_2_0
+    inside = np.array([old.category(c) != "Cn" and unicodedata.category(c)[0] in kinds for c in map(chr, range(0x110000))])
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist())
+
+
 class WordEncoder(dict):
     """Exact ids of whole texts, one tokenizer call for each distinct word.
 
     This holds for tokenizers that normalize with NFC and lower case, cut the text
     into words with a pattern that drops white space, and then run BPE over the bytes of each word.
-    Texts that hold special tokens, and all texts under other tokenizers, are encoded
-    as a whole. Ids come as little-endian 32-bit integers.
+    Texts that hold special tokens or characters newer than Unicode 3.2, and all texts under other tokenizers, are
+    encoded as a whole. Ids come as little-endian 32-bit integers.
     """
 
     def __init__(self, definition: str):
@@ -48,6 +65,7 @@ class WordEncoder(dict):
         config = json.loads(definition)
         self.special = [t["content"] for t in config.get("added_tokens") or []]
         self.words = self._pattern(config)
+        self.newer = re.compile(f"[^{character_ranges('LMNPSZC')}]")
 
     @staticmethod
     def _pattern(config: dict):
@@ -55,11 +73,12 @@ class WordEncoder(dict):
         cuts = ((config.get("pre_tokenizer") or {}).get("pretokenizers") or [])
         if ([s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or steps[1]["pattern"] != {"Regex": "\\s+"}
                 or steps[1]["content"] != " " or [c["type"] for c in cuts] != ["Split", "ByteLevel"]
-                or (cuts[0]["behavior"], cuts[0]["invert"]) != ("Removed", True) or "Regex" not in cuts[0]["pattern"]
+                or (cuts[0]["behavior"], cuts[0]["invert"]) != ("Removed", True) or cuts[0]["pattern"] != {"Regex": WORD_RULE}
                 or cuts[1]["use_regex"] or cuts[1]["add_prefix_space"] or config["model"]["type"] != "BPE"):
             return None
-        # Python also takes the separators U+001C to U+001F for white space, so the class is spelled out.
-        return regex.compile(cuts[0]["pattern"]["Regex"].replace("[^\\s", f"[^{WHITE_SPACE}"))
+        # Endings start with an apostrophe, so letters and numbers, which are far more frequent, can be tried before them.
+        letters, numbers = character_ranges("L"), character_ranges("N")
+        return re.compile(f"[{letters}]+|[{numbers}]|'(?:s|t|re|ve|m|ll|d)|[^{WHITE_SPACE}{letters}{numbers}]+")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
@@ -69,12 +88,20 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if self.words is None or any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-        if not text.isascii():
+        if self.words is not None and not any(s in text for s in self.special):
             # The final form of sigma depends on its neighbours in str.lower() alone.
-            text = unicodedata.normalize("NFC", text).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
-        return b"".join(map(self.__getitem__, self.words.findall(text.lower())))
+            plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace(
+                "\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
+            lower = plain.lower()
+            if text.isascii() or not (self.newer.search(text) or self.newer.search(lower)):
+                return b"".join(map(self.__getitem__, self.words.findall(lower)))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that its words are kept."""
+    return WordEncoder(definition)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, order: str = "doc_id") -> None:
@@ -90,7 +117,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = WordEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, first = _encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start, piece in slices(batch.column("text")):
                 ids = [encoder.encode(text) + end for text in piece.to_pylist()]
@@ -117,9 +144,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     Filters on doc_id and column selections reach the files.
     """
     files = spark.read.parquet(path)
-    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row for each file
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", F.coalesce(F.sum("n").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    if len(files.inputFiles()) <= BROADCAST_FILES:  # one row for each file; without a broadcast, all ids would be shuffled
+        before = F.broadcast(before)
     return files.join(before, "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
 
 

@@ -1,4 +1,6 @@
 import os
+import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -21,6 +23,17 @@ def test_encoder_equals_the_library():
         assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoder_knows_the_characters_that_the_library_knows():
+    library = Tokenizer.from_file(FILE)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    every = [chr(c) for c in range(0x20000) if unicodedata.category(chr(c)) not in ("Cs", "Co")]
+    marks, rng = [c for c in every if unicodedata.combining(c)], random.Random(5)
+    texts = [f"a{c}b {c}{c} 1{c}" for c in every] + ["".join(rng.choice([*"aeAOÅΣς ", rng.choice(marks)]) for _ in range(6)) for _ in range(20_000)]
+    for text, right in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == right.ids, ascii(text)
+
+
 def test_other_tokenizers_encode_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
