@@ -142,6 +142,11 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(maxsize=2)
+def _library(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
+
+
 def _model_bytes(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -181,7 +186,7 @@ def decode_pieces(tokens: DataFrame, model_file: str, ids_column: str = "ids", t
     model = tokens.sparkSession.sparkContext.broadcast(_model_bytes(model_file))
 
     def convert(ids: pa.Array) -> pa.Array:
-        library = _encoder(model.value).model
+        library = _library(model.value)
         return pa.array([library.decode(np.frombuffer(value or b"", "<i4").tolist()) for value in ids.to_pylist()], pa.string())
 
     return _mapped(tokens, ids_column, "binary", text_column, "string", convert)
