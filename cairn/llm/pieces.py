@@ -14,7 +14,6 @@ piece, so texts fall into short parts that are encoded once and remembered.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,18 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cairn.llm.words import slices
+from cairn.llm.words import part_ids, slices
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 NEVER = float("inf")
 CACHE_PARTS = 600_000
+SLICE_BYTES = 4_000_000
 LONGEST_CACHED = 64
 
 
 class PieceEncoder(dict):
-    """Ids of texts under a BPE model of SentencePiece, as little-endian 32-bit integers.
+    """Ids of texts under a BPE model of SentencePiece.
 
-    The dictionary holds the ids of the parts met so far. Characters without a piece are spelled as their UTF-8 bytes,
+    The dictionary holds the ids of the parts met so far, which are in UTF-32. Characters without a piece are spelled as their UTF-8 bytes,
     or as the unknown id where the model has no bytes.
     """
 
@@ -63,10 +63,12 @@ class PieceEncoder(dict):
                 self.ids.append(self._ids(piece, pieces))
         self.automaton.make_automaton()
         self.single = pieces
-        letters = "".join(map(re.escape, sorted(inner - {SPACE})))
-        late = any(SPACE in piece.lstrip(SPACE) for piece in self.turn)
-        self.parts = re.compile("(?s).+" if late or not letters else f"(?s){SPACE}*[{letters}]+|{SPACE}+|.")
-        self.inner = inner
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.turn):
+            raise ValueError("the model has pieces with a space mark behind another character")
+        #: Of each code point: 0 for the space mark, 1 if it occurs in longer pieces, else 2.
+        self.classes = np.full(0x110000, 2, np.uint8)
+        self.classes[[ord(c) for c in inner]] = 1
+        self.classes[ord(SPACE)] = 0
 
     def _ids(self, piece: str, pieces: dict[str, int]) -> bytes:
         if piece in pieces:
@@ -125,16 +127,27 @@ class PieceEncoder(dict):
             end -= len(self.pieces[last[end]])
         return b"".join(reversed(found))
 
-    def __missing__(self, part: str) -> bytes:
-        ids = self._encode_part(part) if part[0] in self.inner else self._ids(part, self.single)
+    def __missing__(self, key: bytes) -> bytes:
+        part = key.decode("utf-32-le")
+        ids = self._ids(part, self.single) if self.classes[ord(part[0])] == 2 else self._encode_part(part)
         if len(part) <= LONGEST_CACHED:
             if len(self) >= CACHE_PARTS:
                 self.clear()
-            self[part] = ids
+            self[key] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.parts.findall(self.model.normalize(text))))
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text. A part is made of space marks and the characters behind them that occur in longer pieces, or of one other character."""
+        texts = [self.model.normalize(text) for text in texts]
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([len(text) for text in texts])
+        kinds = self.classes[codes]
+        before = np.concatenate([[2], kinds[:-1]])
+        before[ends[:-1][ends[:-1] < len(codes)]] = 2
+        starts = np.flatnonzero((kinds == 2) | (before == 2) | (kinds < before))
+        ids, bounds = part_ids(codes, starts, self.__getitem__)
+        cuts = bounds[np.searchsorted(starts, np.concatenate([[0], ends]))]
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -159,7 +172,7 @@ def _mapped(rows: DataFrame, source: str, kind: str, target: str, result: str, c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, piece in slices(batch.column(len(others))):
+            for start, piece in slices(batch.column(len(others)), SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([*(c.slice(start, len(piece)) for c in batch.columns[:-1]), convert(piece)],
                                                  names=[*(f.name for f in others), target])
 
@@ -176,7 +189,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", i
     def convert(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model.value)
         begin, end = (np.array([i], "<i4").tobytes() for i in (encoder.model.bos_id(), encoder.model.eos_id()))
-        return pa.array([begin + encoder.encode(text or "") + end for text in texts.to_pylist()], pa.binary())
+        return pa.array([begin + ids.tobytes() + end for ids in encoder.encode(texts.fill_null("").to_pylist())], pa.binary())
 
     return _mapped(docs, text_column, "string", ids_column, "binary", convert)
 

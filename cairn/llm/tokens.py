@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cairn.llm.words import slices
+from cairn.llm.words import part_ids, slices
 from cairn.session import scratch_path
 
 END_ID = 2
@@ -30,32 +29,36 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 PAGE_ROWS = 2000
 CACHE_WORDS = 800_000
+SLICE_BYTES = 4_000_000
 BROADCAST_FILES = 1_000_000
 # The rule of the tokenizers whose words can be encoded one by one.
 WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # All that the rule takes for white space. Python adds the separators U+001C to U+001F.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE, LETTER, NUMBER, OTHER, NEWER = range(5)
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 @cache
-def character_ranges(kinds: str) -> str:
-    """Characters of Unicode 3.2 whose general category begins with one of ``kinds``, as ranges for a pattern's class.
+def character_classes() -> np.ndarray:
+    """The class of each code point for splitting words: white space, letter, number, other or, after Unicode 3.2, newer.
 
-    Python and the tokenizer library agree on these characters; both know later ones, but not the same.
+    Python and the tokenizer library agree on the characters of Unicode 3.2. Both know later ones, but not the same.
     """
     old = unicodedata.ucd_3_2_0
-    inside = np.array([old.category(c) != "Cn" and unicodedata.category(c)[0] in kinds for c in map(chr, range(0x110000))])
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist())
+    classes = np.array([NEWER if old.category(c) == "Cn" else {"L": LETTER, "N": NUMBER}.get(unicodedata.category(c)[0], OTHER)
+                        for c in map(chr, range(0x110000))], np.uint8)
+    classes[[ord(c) for c in WHITE_SPACE]] = SPACE
+    return classes
 
 
 class WordEncoder(dict):
     """Exact ids of whole texts, one tokenizer call for each distinct word.
 
     This holds for tokenizers that normalize with NFC and lower case, cut the text
-    into words with a pattern that drops white space, and then run BPE over the bytes of each word.
+    into words by ``WORD_RULE``, and then run BPE over the bytes of each word.
     Texts that hold special tokens or characters newer than Unicode 3.2, and all texts under other tokenizers, are
-    encoded as a whole. Ids come as little-endian 32-bit integers.
+    encoded as a whole. The dictionary holds the ids of the words met so far, which are in UTF-32.
     """
 
     def __init__(self, definition: str):
@@ -64,38 +67,63 @@ class WordEncoder(dict):
         self.bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         config = json.loads(definition)
         self.special = [t["content"] for t in config.get("added_tokens") or []]
-        self.words = self._pattern(config)
-        self.newer = re.compile(f"[^{character_ranges('LMNPSZC')}]")
+        self.by_word = self._cuts_words(config)
 
     @staticmethod
-    def _pattern(config: dict):
+    def _cuts_words(config: dict) -> bool:
         steps = ((config.get("normalizer") or {}).get("normalizers") or [])
         cuts = ((config.get("pre_tokenizer") or {}).get("pretokenizers") or [])
-        if ([s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or steps[1]["pattern"] != {"Regex": "\\s+"}
-                or steps[1]["content"] != " " or [c["type"] for c in cuts] != ["Split", "ByteLevel"]
-                or (cuts[0]["behavior"], cuts[0]["invert"]) != ("Removed", True) or cuts[0]["pattern"] != {"Regex": WORD_RULE}
-                or cuts[1]["use_regex"] or cuts[1]["add_prefix_space"] or config["model"]["type"] != "BPE"):
-            return None
-        # Endings start with an apostrophe, so letters and numbers, which are far more frequent, can be tried before them.
-        letters, numbers = character_ranges("L"), character_ranges("N")
-        return re.compile(f"[{letters}]+|[{numbers}]|'(?:s|t|re|ve|m|ll|d)|[^{WHITE_SPACE}{letters}{numbers}]+")
+        return ([s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["pattern"] == {"Regex": "\\s+"}
+                and steps[1]["content"] == " " and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+                and (cuts[0]["behavior"], cuts[0]["invert"]) == ("Removed", True) and cuts[0]["pattern"] == {"Regex": WORD_RULE}
+                and not cuts[1]["use_regex"] and not cuts[1]["add_prefix_space"] and config["model"]["type"] == "BPE")
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
+        word = key.decode("utf-32-le")
         plain = word if word.isascii() and word.isprintable() else self.bytes_of.pre_tokenize_str(word)[0][0]
-        self[word] = ids = np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<i4").tobytes()
+        self[key] = ids = np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<i4").tobytes()
         return ids
 
-    def encode(self, text: str) -> bytes:
-        if self.words is not None and not any(s in text for s in self.special):
-            # The final form of sigma depends on its neighbours in str.lower() alone.
-            plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace(
-                "\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}")
-            lower = plain.lower()
-            if text.isascii() or not (self.newer.search(text) or self.newer.search(lower)):
-                return b"".join(map(self.__getitem__, self.words.findall(lower)))
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text."""
+        lower = [self._normalized(text) for text in texts] if self.by_word else [None] * len(texts)
+        codes = np.frombuffer("\n".join([text or "" for text in lower] + [""]).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([len(text or "") + 1 for text in lower])  # one past the line break behind each text
+        classes = character_classes()[codes]
+        starts = classes != SPACE
+        starts[1:] &= (classes[1:] != classes[:-1]) | (classes[1:] == NUMBER)
+        self._cut_endings(codes, classes, starts)
+        kept = classes != SPACE
+        place = np.cumsum(kept)
+        starts = np.flatnonzero(starts)
+        ids, bounds = part_ids(codes[kept], place[starts] - 1, self.__getitem__)
+        cuts = np.concatenate([[0], bounds[np.searchsorted(starts, ends)]])
+        newer = np.add.reduceat(classes == NEWER, np.concatenate([[0], ends[:-1]])) > 0
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32) if plain is None or new else ids[a:b]
+                for text, plain, new, a, b in zip(texts, lower, newer, cuts[:-1], cuts[1:])]
+
+    def _normalized(self, text: str) -> str | None:
+        """``text`` in lower case, or None if it must be encoded as a whole."""
+        if any(s in text for s in self.special):
+            return None
+        if text.isascii():
+            return text.lower()
+        if (character_classes()[np.frombuffer(text.encode("utf-32-le"), np.uint32)] == NEWER).any():
+            return None
+        # The final form of sigma depends on its neighbours in str.lower() alone.
+        return unicodedata.normalize("NFC", text).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}").lower()
+
+    @staticmethod
+    def _cut_endings(codes: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> None:
+        """Let an apostrophe that is a word of its own take an ending such as s or re from the letters behind it."""
+        for at in np.flatnonzero((codes[:-1] == ord("'")) & starts[:-1] & (classes[1:] == LETTER)).tolist():
+            behind = "".join(map(chr, codes[at + 1:at + 3].tolist()))
+            ending = next((e for e in ENDINGS if behind.startswith(e)), None)
+            if ending:
+                starts[at + 1] = False
+                starts[at + 1 + len(ending)] = classes[at + 1 + len(ending)] != SPACE
 
 
 @lru_cache(maxsize=2)
@@ -114,19 +142,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(order).alias("order"))
-    end = np.array([end_id], "<i4").tobytes()
+    end = np.array([end_id], np.int32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first = _encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start, piece in slices(batch.column("text")):
-                ids = [encoder.encode(text) + end for text in piece.to_pylist()]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            for start, piece in slices(batch.column("text"), SLICE_BYTES):
+                ids = encoder.encode(piece.to_pylist())
+                sizes = np.array([len(x) + 1 for x in ids], np.int64)
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(start, len(piece)), pa.array(np.full(len(piece), part, np.int32)),
                     pa.array(first + bounds[:-1]), pa.array(sizes),
-                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4"))),
+                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate([x for own in ids for x in (own, end)]))),
                 ], names=["doc_id", "part", "first", "n_tokens", "ids"])
                 first += int(bounds[-1])
 

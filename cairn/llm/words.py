@@ -7,6 +7,8 @@ their bytes; nothing loops over words in Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -94,6 +96,22 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mix(out), out_bounds
 
 
+def part_ids(codes: np.ndarray, starts: np.ndarray, ids_of: Callable[[bytes], bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the parts into which ``starts`` cuts a text of code points, and the bounds of each part's ids.
+
+    ``ids_of`` gives the ids of a part, in UTF-32, as little-endian 32-bit integers; it is called once for each distinct part.
+    """
+    offsets = np.append(starts, len(codes)).astype(np.int64) * 4
+    parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(codes)]).dictionary_encode()
+    found = [ids_of(part) for part in parts.dictionary.to_pylist()]
+    sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+    which = parts.indices.to_numpy()
+    counts = sizes[which]
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    from_ = np.arange(bounds[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - bounds[:-1], counts)
+    return np.frombuffer(b"".join(found), "<i4")[from_], bounds
+
+
 def slices(texts: pa.Array, limit: int = BATCH_BYTES):
     """Cut a column of texts into consecutive pieces of about ``limit`` bytes, one text at least."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)

@@ -20,8 +20,9 @@ def test_ids_equal_the_library():
         texts.append("".join(rng.choice("aeinorst ETA.,'-=_*\n") for _ in range(rng.randrange(40))))
         texts.append("".join(chr(rng.choice([rng.randrange(32, 0x600), rng.randrange(0x900, 0xD7FF), rng.randrange(0x1F300, 0x1F700)]))
                              for _ in range(rng.randrange(12))))
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == encoder.model.encode(text), text
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == encoder.model.encode(text), text
+    assert encoder.encode([" "])[0].tolist() == encoder.model.encode(" ") and encoder.encode([""])[0].tolist() == []
 
 
 def test_documents_round_trip(spark):

@@ -18,9 +18,10 @@ def test_encoder_equals_the_library():
     library = Tokenizer.from_file(FILE)
     with open(FILE, encoding="utf-8") as file:
         encoder = tokens.WordEncoder(file.read())
-    assert encoder.words is not None
-    for text in ODD:
-        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    assert encoder.by_word
+    texts = [*ODD, "'s 's'd it''s !'s 'tis 'really 'l 'll' they'd've", "'", "x'", "1'm 22"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_encoder_knows_the_characters_that_the_library_knows():
@@ -30,8 +31,8 @@ def test_encoder_knows_the_characters_that_the_library_knows():
     every = [chr(c) for c in range(0x20000) if unicodedata.category(chr(c)) not in ("Cs", "Co")]
     marks, rng = [c for c in every if unicodedata.combining(c)], random.Random(5)
     texts = [f"a{c}b {c}{c} 1{c}" for c in every] + ["".join(rng.choice([*"aeAOÅΣς ", rng.choice(marks)]) for _ in range(6)) for _ in range(20_000)]
-    for text, right in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == right.ids, ascii(text)
+    for text, ids, right in zip(texts, encoder.encode(texts), library.encode_batch(texts, add_special_tokens=False)):
+        assert ids.tolist() == right.ids, ascii(text)
 
 
 def test_other_tokenizers_encode_whole_texts():
@@ -39,8 +40,8 @@ def test_other_tokenizers_encode_whole_texts():
     with open(path, encoding="utf-8") as file:
         encoder = tokens.WordEncoder(file.read())
     library = Tokenizer.from_file(path)
-    for text in ODD:
-        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(ODD, encoder.encode(ODD)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_files_hold_every_id_in_order(spark, tmp_path):
