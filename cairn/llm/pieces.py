@@ -27,8 +27,8 @@ from cairn.llm.words import part_ids, slices
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 NEVER = float("inf")
-CACHE_PARTS = 600_000
-SLICE_BYTES = 4_000_000
+CACHE_PARTS = 400_000
+SLICE_BYTES = 2_000_000
 LONGEST_CACHED = 64
 
 

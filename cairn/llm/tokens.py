@@ -28,7 +28,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 PAGE_ROWS = 2000
-CACHE_WORDS = 800_000
+CACHE_WORDS = 400_000
 SLICE_BYTES = 4_000_000
 BROADCAST_FILES = 1_000_000
 # The rule of the tokenizers whose words can be encoded one by one.
@@ -96,9 +96,8 @@ class WordEncoder(dict):
         starts[1:] &= (classes[1:] != classes[:-1]) | (classes[1:] == NUMBER)
         self._cut_endings(codes, classes, starts)
         kept = classes != SPACE
-        place = np.cumsum(kept)
+        ids, bounds = part_ids(codes[kept], np.flatnonzero(starts[kept]), self.__getitem__)
         starts = np.flatnonzero(starts)
-        ids, bounds = part_ids(codes[kept], place[starts] - 1, self.__getitem__)
         cuts = np.concatenate([[0], bounds[np.searchsorted(starts, ends)]])
         newer = np.add.reduceat(classes == NEWER, np.concatenate([[0], ends[:-1]])) > 0
         return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32) if plain is None or new else ids[a:b]
