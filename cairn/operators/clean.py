@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.order import exact_quantiles
 from cairn.operators.stats import deviation
 
 
@@ -91,7 +92,7 @@ def cut(col: str, edges: Sequence[float], labels: Sequence[int] | None = None) -
 
 def quantile_classes(df: DataFrame, col: str, lo: float = 0.25, hi: float = 0.75, name: str = "class") -> DataFrame:
     """``low`` below the ``lo`` quantile, ``high`` above ``hi``, otherwise ``medium``."""
-    q = df.agg(F.percentile(_q(col).cast("double"), F.array(F.lit(lo), F.lit(hi))).alias("q")).first()["q"]
+    q = exact_quantiles(df, [col], [lo, hi])[col]
     c = _q(col)
     return df.withColumn(name, F.when(c < F.lit(q[0]), "low").when(c > F.lit(q[1]), "high").otherwise("medium"))
 
@@ -126,17 +127,24 @@ def zscore_filter(df: DataFrame, cols: Sequence[str], threshold: float = 2.5) ->
 
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> dict[str, tuple[float, float]]:
-    """``[Q1 - k IQR, Q3 + k IQR]`` per column from interpolated quartiles, one aggregate."""
-    row = df.agg(*[F.percentile(_q(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}")
-                   for i, c in enumerate(cols)]).first()
+    """``[Q1 - k IQR, Q3 + k IQR]`` per column from interpolated quartiles."""
     out = {}
-    for i, c in enumerate(cols):
-        q1, q3 = row[f"q{i}"]
+    for c, (q1, q3) in exact_quantiles(df, cols, [0.25, 0.75]).items():
+        if q1 is None:
+            raise ValueError(f"column {c} holds no values")
         iqr = q3 - q1
         out[c] = (q1 - k * iqr, q3 + k * iqr)
     return out
 
 
+def fence_violations(df: DataFrame, key: str, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+    """``(key, column, value, lower, upper)`` for every cell outside the fences of its column; nulls are inside."""
+    cells = F.array(*[F.when((_q(c) < F.lit(lower)) | (_q(c) > F.lit(upper)), F.struct(
+        F.lit(c).alias("column"), _q(c).cast("double").alias("value"), F.lit(lower).alias("lower"), F.lit(upper).alias("upper")))
+        for c, (lower, upper) in iqr_fences(df, cols, k).items()])
+    return df.select(key, F.inline(F.array_compact(cells)))
+
+
 def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5, fail_if_empty: bool = True) -> DataFrame:
     """Rows whose every listed column lies inside its fences (ends included).
 

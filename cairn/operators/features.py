@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.order import exact_quantiles
 from cairn.operators.stats import deviation
 
 
@@ -31,8 +32,7 @@ class ColumnStats:
 
 def fit_medians(df: DataFrame, cols: Sequence[str]) -> ColumnStats:
     """Exact medians of the non-null values (mean of the two middle values)."""
-    row = df.agg(*[F.median(_q(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return ColumnStats({c: row[f"m{i}"] for i, c in enumerate(cols)})
+    return ColumnStats({c: middle for c, (middle,) in exact_quantiles(df, cols, [0.5]).items()})
 
 
 def fit_means(df: DataFrame, cols: Sequence[str]) -> ColumnStats:

@@ -33,6 +33,28 @@ def ar_fit(pdf: pd.DataFrame, lags: int = 10, min_patterns: int = 11) -> pd.Data
                          "rmse": [rmse] * len(terms)})
 
 
+def ar_forecast(pdf: pd.DataFrame, lags: int = 10, steps: int = 10, min_patterns: int = 11) -> pd.DataFrame:
+    """Values of ``steps`` years after the end of one series (series_id, year, spots), each from the ``lags`` values before it.
+
+    Forecasts serve as lags of later ones. A series with too few patterns, or whose least-squares fit isn't unique, has no rows.
+    """
+    pdf = pdf.sort_values("year")
+    spots = pdf["spots"].to_numpy(float)
+    low, high = spots.min(), spots.max()
+    rows = []
+    if len(spots) >= lags + min_patterns and high > low:
+        values = 2 * (spots - low) / (high - low) - 1
+        before = np.lib.stride_tricks.sliding_window_view(values, lags)[:-1, ::-1]
+        design = np.column_stack([np.ones(len(before)), before])
+        beta, _, rank, _ = np.linalg.lstsq(design, values[lags:], rcond=None)
+        if rank == lags + 1:
+            known = values.tolist()
+            for step in range(1, steps + 1):
+                known.append(float(beta[0] + beta[1:] @ known[:-lags - 1:-1]))
+                rows.append((int(pdf["series_id"].iloc[0]), int(pdf["year"].iloc[-1]) + step, step, (known[-1] + 1) / 2 * (high - low) + low))
+    return pd.DataFrame(rows, columns=["series_id", "year", "step", "forecast"])
+
+
 def starting_weights(inputs: int, hidden: int, rng: np.random.Generator) -> list[np.ndarray]:
     """Hidden weights and biases, output weights and bias, scaled to the number of inputs of each unit."""
     return [rng.normal(0, inputs ** -0.5, (inputs, hidden)), np.zeros(hidden), rng.normal(0, hidden ** -0.5, hidden), np.zeros(1)]

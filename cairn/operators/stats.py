@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.order import exact_quantiles
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -199,15 +201,11 @@ def column_totals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], approx: bool = False,
               accuracy: int = 10000) -> DataFrame:
-    """Interpolated percentiles per column, long form ``(column, prob, value)``."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = _q(c).cast("double")
-        if approx:
-            aggs.append(F.percentile_approx(x, list(probs), accuracy).alias(f"q{i}"))
-        else:
-            aggs.append(F.percentile(x, F.array(*[F.lit(float(p)) for p in probs])).alias(f"q{i}"))
-    wide = df.agg(*aggs)
+    """Percentiles per column, long form ``(column, prob, value)``: interpolated, or from a sketch with ``approx``."""
+    if not approx:
+        rows = [(c, float(p), v) for c, values in exact_quantiles(df, cols, probs).items() for p, v in zip(probs, values)]
+        return df.sparkSession.createDataFrame(rows, "column string, prob double, value double")
+    wide = df.agg(*[F.percentile_approx(_q(c).cast("double"), list(probs), accuracy).alias(f"q{i}") for i, c in enumerate(cols)])
     cells = [
         F.struct(F.lit(c).alias("column"), F.lit(float(p)).alias("prob"), F.get(F.col(f"q{i}"), k).alias("value"))
         for i, c in enumerate(cols) for k, p in enumerate(probs)

@@ -160,9 +160,14 @@ def capped_vocabulary(counts: DataFrame, max_features: int | None) -> DataFrame:
     return totals.orderBy(F.col("total").desc(), F.col("term")).limit(max_features)
 
 
+def smooth_idf(n_docs: int) -> Column:
+    """Inverse document frequency of a vocabulary row: ``ln((1 + N) / (1 + df)) + 1``."""
+    return F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0
+
+
 def smooth_tfidf(counts: DataFrame, key: str, vocab: DataFrame, n_docs: int, normalize: bool = True) -> DataFrame:
     """``count * (ln((1 + N) / (1 + df)) + 1)`` over the vocabulary, rows scaled to unit length."""
-    idf = vocab.select("term", (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
+    idf = vocab.select("term", smooth_idf(n_docs).alias("idf"))
     weighted = counts.join(F.broadcast(idf), "term").select(key, "term", (F.col("count") * F.col("idf")).alias("w"))
     if not normalize:
         return weighted.withColumnRenamed("w", "weight")

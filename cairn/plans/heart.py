@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.distributions import t_two_sided_p
 from cairn.operators import clean, linear, metrics, sampling, stats
-from cairn.sources.files import read_table
+from cairn.sources.files import read_table, write_table
 
 FEATURES = ["age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak", "slope",
             "ca", "thal"]
@@ -42,6 +42,28 @@ def rows_without_outliers(spark: SparkSession, data_dir: str, threshold: float =
     return clean.zscore_filter(load(spark, data_dir), OUTLIER_COLUMNS, threshold)
 
 
+def clean_table(spark: SparkSession, data_dir: str, threshold: float = 2.5, out_dir: str | None = None) -> DataFrame:
+    """Patients with every value present and none beyond ``threshold`` deviations, for modelling.
+
+    Means and deviations are those of the complete patients. With ``out_dir``, the table and the patients left out are written there.
+    """
+    table = clean.zscore_filter(load(spark, data_dir).dropna(), OUTLIER_COLUMNS, threshold)
+    if out_dir:
+        write_table(table, f"{out_dir}/patients", "parquet")
+        write_table(removed_patients(spark, data_dir, threshold), f"{out_dir}/removed", "parquet")
+    return table
+
+
+def removed_patients(spark: SparkSession, data_dir: str, threshold: float = 2.5) -> DataFrame:
+    """Patients that :func:`clean_table` leaves out: ``missing`` or ``outlier``, and the columns that are to blame."""
+    df = load(spark, data_dir)
+    missing = clean.rows_with_nulls(df, "patient_id", FEATURES + [TARGET]).select(
+        "patient_id", F.lit("missing").alias("reason"), F.col("null_columns").alias("columns"))
+    cells = clean.zscore_cells(df.dropna(), "patient_id", OUTLIER_COLUMNS, threshold)
+    outliers = cells.groupBy("patient_id").agg(F.lit("outlier").alias("reason"), F.sort_array(F.collect_list("column")).alias("columns"))
+    return missing.unionByName(outliers)
+
+
 def _tests(spark, data_dir) -> list[tuple]:
     out = []
     for f, n, r in stats.corr_with_counts(load(spark, data_dir), FEATURES, TARGET):
@@ -101,3 +123,8 @@ ZSCORE_OUTLIERS_SQL = " UNION ALL ".join(f"""
 SELECT patient_id, '{c}' AS "column", CAST({c} AS DOUBLE) AS value, ({c} - m) / s AS z
 FROM heart_patients, (SELECT avg({c}) AS m, stddev_pop({c}) AS s FROM heart_patients)
 WHERE s > 0 AND abs(({c} - m) / s) > 2.5""" for c in OUTLIER_COLUMNS)
+
+CLEAN_TABLE_SQL = (
+    "WITH c AS (SELECT * FROM heart_patients WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in FEATURES + [TARGET]) + "), s AS (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in OUTLIER_COLUMNS) + " FROM c) SELECT c.* FROM c, s WHERE "
+    + " AND ".join(f"abs({c} - m_{c}) <= 2.5 * s_{c}" for c in OUTLIER_COLUMNS))

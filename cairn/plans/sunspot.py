@@ -41,6 +41,13 @@ def linear_autoregression(spark: SparkSession, data_dir: str, lags: int = LAGS)
         lambda pdf: forecast.ar_fit(pdf, lags), "series_id long, term string, coefficient double, rmse double")
 
 
+def future_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS, steps: int = 10) -> DataFrame:
+    """The years after the end of each series, by the autoregression of :func:`linear_autoregression` applied to its own forecasts."""
+    df = load(spark, data_dir).dropDuplicates(["series_id", "year"])
+    return df.groupBy("series_id").applyInPandas(
+        lambda pdf: forecast.ar_forecast(pdf, lags, steps), "series_id long, year int, step int, forecast double")
+
+
 def neural_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS, hidden: int = 5,
                     epochs: int = 50) -> DataFrame:
     """One-step-ahead forecasts per series from a 10-5-1 tanh network, trained by damped Gauss-Newton steps (series under 11 years give no rows)."""

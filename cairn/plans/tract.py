@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import clean, features, linear, models, stats
+from cairn.operators import clean, features, linear, metrics, models, sampling, stats
+from cairn.operators.multinomial import MultinomialFit, fit_multinomial
 from cairn.sources.files import read_table
 
 ALL = ["crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax", "ptratio", "lstat", "medv"]
@@ -155,6 +156,54 @@ def multinomial_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "class string, term string, coefficient double, deviance double, aic double")
 
 
+CLASS_FEATURES = ["zn", "chas", "rm", "age", "rad", "ptratio", "medv"]
+
+
+def class_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Tracts with their crime class and ``split``: ceil(0.66 n) of the n tracts of each class train, the others test."""
+    df = load(spark, data_dir).join(crime_classes(spark, data_dir), "tract_id")
+    picked = sampling.exact_split(df, "tract_id", seed, by=["crime_class"], test_fraction=0.66, col="_picked")
+    return picked.withColumn("split", F.when(F.col("_picked") == "test", "train").otherwise("test")).drop("_picked")
+
+
+def fit_crime_classes(split: DataFrame) -> MultinomialFit:
+    return fit_multinomial(split.where("split = 'train'"), CLASS_FEATURES, "crime_class", baseline="high")
+
+
+def crime_class_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Class probabilities of the test tracts, by a multinomial model of the training tracts, and the likeliest class."""
+    split = class_split(spark, data_dir, seed)
+    fit = fit_crime_classes(split)
+    p = {name: F.get("_p", k) for k, name in enumerate(fit.classes)}
+    names = ["low", "medium", "high"]
+    shares = [F.coalesce(p.get(name), F.lit(0.0)) if name in p else F.lit(0.0) for name in names]
+    likeliest = F.element_at(F.lit(names), F.array_position(F.array(*shares), F.greatest(*shares)).cast("int"))
+    return split.where("split = 'test'").withColumn("_p", fit.probabilities()).select(
+        "tract_id", "crime_class", *[share.alias(f"p_{name}") for name, share in zip(names, shares)], likeliest.alias("predicted"))
+
+
+def crime_class_coefficients(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Coefficients of that model against class ``high``, with standard errors, deviance and AIC.
+
+    ``screened_out`` marks features that correlation screening of the training tracts at 0.6 would drop. A feature that is constant in
+    training has coefficient 0 and no standard error.
+    """
+    split = class_split(spark, data_dir, seed)
+    fit = fit_crime_classes(split)
+    corr = stats.corr_matrix_local(split.where("split = 'train'"), CLASS_FEATURES)
+    dropped = features.find_correlation(corr, CLASS_FEATURES, 0.6)
+    rows = [(name, term, float(b), float(e) if e == e else None, term in dropped, fit.deviance, fit.aic)
+            for name, own, errors in zip(fit.classes[1:], fit.coefficients, fit.std_errors)
+            for term, b, e in zip(["(Intercept)", *fit.features], own, errors)]
+    return spark.createDataFrame(rows, "class string, term string, coefficient double, std_error double, screened_out boolean, "
+                                       "deviance double, aic double")
+
+
+def crime_class_confusion(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Test tracts counted by actual and predicted crime class."""
+    return metrics.confusion_matrix(crime_class_predictions(spark, data_dir, seed), "crime_class", "predicted")
+
+
 def knn_loo_press(spark: SparkSession, data_dir: str, ks=(1, 2, 3)) -> DataFrame:
     """Leave-one-out PRESS and predicted R^2 of neighbour regression of crim on
     unscaled rm and rad (ties by smaller tract_id), one search at the largest k."""
@@ -174,7 +223,6 @@ def knn_loo_press(spark: SparkSession, data_dir: str, ks=(1, 2, 3)) -> DataFrame
 
 
 def _train_rows(spark, data_dir, seed):
-    from cairn.operators import sampling
     return sampling.exact_split(load(spark, data_dir), "tract_id", seed, train_fraction=0.66)
 
 
@@ -197,7 +245,6 @@ def crime_analysis_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     """Side results of the study as ``(step, item, value)``: predictors dropped by the
     0.5 correlation cutoff, predictors removed by elimination, and the test-set
     RMSE of crim ~ rm + rad."""
-    from cairn.operators import metrics
     split = _train_rows(spark, data_dir, seed).cache()
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     corr = stats.corr_matrix_local(train, PREDICTORS)

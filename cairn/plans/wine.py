@@ -39,6 +39,11 @@ def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.iqr_filter(load(spark, data_dir), MEASURES, 1.5)
 
 
+def fence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measurement outside its 1.5 IQR fences, with the fences: why :func:`iqr_filter` leaves a wine out."""
+    return clean.fence_violations(load(spark, data_dir), "sample_id", MEASURES, 1.5)
+
+
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wines per quality score and colour, with the share within the colour."""
     df = load(spark, data_dir)
@@ -108,6 +113,11 @@ IQR_FILTER_SQL = (
                    for c in MEASURES)
 )
 
+FENCE_VIOLATIONS_SQL = " UNION ALL ".join(f"""
+SELECT sample_id, '{c}' AS "column", {c} AS value, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM wine_samples, (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM wine_samples)
+WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1)""" for c in MEASURES)
+
 QUALITY_COUNTS_SQL = """
 SELECT color, quality, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY color) AS share
 FROM wine_samples GROUP BY color, quality

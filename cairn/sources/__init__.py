@@ -5,6 +5,7 @@ from cairn.sources.files import (
     read_csv,
     read_delimited,
     read_table,
+    write_corpus,
     write_table,
 )
 from cairn.sources.lines import classify_lines, parse_fields
@@ -16,5 +17,6 @@ __all__ = [
     "read_csv",
     "read_delimited",
     "read_table",
+    "write_corpus",
     "write_table",
 ]

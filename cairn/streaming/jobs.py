@@ -1,6 +1,6 @@
 """Incremental jobs on Structured Streaming.
 
-Both jobs read a folder of parquet files as a file stream and keep per-key
+The statistics jobs read a folder of parquet files as a file stream and keep per-key
 state in Spark's state store. Each micro-batch appends the keys it changed
 (update mode) with its batch number; :func:`current_result` reads the latest
 row of every key. The checkpoint folder records which files each batch took,
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cairn.operators import text as T
+from cairn.plans import sms
 from cairn.sources import lines as L
 
 WEATHER_SCHEMA = "line string, file_name string"
 BOOK_SCHEMA = "name string, text string"
+MESSAGE_SCHEMA = "msg_id bigint, label string, message string"
 
 
 def _publish(output_dir: str):
@@ -85,6 +87,20 @@ def start_word_count(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+def start_spam_scores(spark: SparkSession, source_dir: str, model_dir: str, checkpoint_dir: str, output_dir: str,
+                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Score messages from parquet files as they arrive, with the model that ``sms.save_spam_model`` wrote.
+
+    The output folder keeps a log of the files of every finished batch. A stream that stops, even in the middle of a batch, goes on
+    there after its next start, and whoever reads the folder with Spark finds each message once.
+    """
+    messages = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    writer = (sms.score_messages(messages, model_dir).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint_dir).option("path", output_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now stream to process every file present at its start."""
     query.awaitTermination()

@@ -15,6 +15,7 @@ CASES = [
     (WI.group_means, WI.GROUP_MEANS_SQL, ["color", "column"]),
     (WI.histograms, WI.HISTOGRAMS_SQL, ["column", "bin"]),
     (WI.iqr_filter, WI.IQR_FILTER_SQL, ["sample_id"]),
+    (WI.fence_violations, WI.FENCE_VIOLATIONS_SQL, ["sample_id", "column"]),
     (WI.quality_counts, WI.QUALITY_COUNTS_SQL, ["color", "quality"]),
     (WI.duplicate_measurements, WI.DUPLICATE_MEASUREMENTS_SQL, ["first_id"]),
     (T.corr_matrix, T.CORR_MATRIX_SQL, ["a", "b"]),
@@ -23,6 +24,7 @@ CASES = [
     (T.crime_classes, T.CRIME_CLASSES_SQL, ["tract_id"]),
     (H.null_rows, H.NULL_ROWS_SQL, ["patient_id"]),
     (H.zscore_outliers, H.ZSCORE_OUTLIERS_SQL, ["patient_id", "column"]),
+    (H.clean_table, H.CLEAN_TABLE_SQL, ["patient_id"]),
 ]
 
 
@@ -175,3 +177,9 @@ def test_wine_elimination_and_correlation(spark, sf01):
     assert all(s["p_value"] > 0.05 for s in steps)
     dropped = [r["column"] for r in WI.find_correlation(spark, sf01).collect()]
     assert len(set(dropped)) == len(dropped)
+
+
+def test_removed_patients_are_those_not_in_the_clean_table(spark, odd_dir):
+    every, kept = ({r.patient_id for r in df.collect()} for df in (H.load(spark, odd_dir), H.clean_table(spark, odd_dir)))
+    removed = H.removed_patients(spark, odd_dir).collect()
+    assert {r.patient_id for r in removed} == every - kept and all(r.columns for r in removed)
