@@ -2,8 +2,9 @@
 
 A document's score for a query is an inner product of sparse vectors. Each task builds ball trees
 over its documents: a ball has a centre c and a radius r, so no document in it scores more than
-q.c + |q| r for the query q, where |q| counts only the terms found in the ball. The search opens the most promising ball first and leaves out those that cannot
-reach a query's best documents. Bounds are computed in doubles and rounded up by more than their error; scores are integers.
+q.c + |q| r for the query q, where |q| counts only the terms found in the ball. The search opens the most
+promising ball first and leaves out those that cannot reach a query's best documents. Bounds are computed in
+doubles and rounded up by more than their error; scores are integers.
 
 Queries are read in blocks of bounded size, and every block is held against all documents.
 """
@@ -196,7 +197,7 @@ def _rank_block(docs: DataFrame, texts: list[str], limit: int) -> DataFrame:
     documents = stored(term_counts(docs, vocabulary), "terms")
     n_docs, n_terms = documents.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
     held = np.zeros(len(vocabulary), np.int64)
-    for term, count in documents.select(F.explode("terms").alias("term")).groupBy("term").count().toLocalIterator():
+    for term, count in documents.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         held[term] = count
     weight = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for df in held.tolist()], np.int64)
     vectors = [sorted((vocabulary[term], count) for term, count in own.items()) for own in counted]
@@ -210,7 +211,7 @@ def _rank_block(docs: DataFrame, texts: list[str], limit: int) -> DataFrame:
     if n_docs > 4 * FIRST_LOOK_DOCS:
         # What the best of some documents score, the best of all reach too; so most balls close at once.
         some = _best_of(documents.sample(FIRST_LOOK_DOCS / n_docs, seed=1), queries).where(F.col("rank") == limit)
-        for row in some.toLocalIterator():
+        for row in some.collect():
             queries.least[row["query"]] = row["score"]
     return _best_of(documents, queries)
 
