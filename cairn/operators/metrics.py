@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.windows import range_bucket
+from cairn.session import stored
 
 
 def _div0(a: Column, b: Column) -> Column:
@@ -128,7 +129,7 @@ def cumulative_from_top(counts: DataFrame, order: str, cols: Sequence[str], buck
 def roc_table(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     """Per distinct score t: positives and negatives at t, and with score >= t,
     plus the class totals ``P`` and ``N``."""
-    counts = _score_counts(df, label, score, positive)
+    counts = stored(_score_counts(df, label, score, positive), "scores")
     cum = cumulative_from_top(counts, "threshold", ["pos", "neg"])
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     row = totals.first()

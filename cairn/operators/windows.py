@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import stored
+
 
 def lag_matrix(df: DataFrame, col: str, order_by: str, n: int = 10, by: str | Sequence[str] | None = None,
                target: str = "target", prefix: str = "lag_") -> DataFrame:
@@ -72,7 +74,7 @@ def dense_rank_values(df: DataFrame, col: str, rank_name: str = "rank") -> DataF
     Ranks inside each range of values plus the sizes of the lower ranges give the
     global dense rank. Returns ``(col, rank)``.
     """
-    distinct = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    distinct = stored(df.select(col).filter(F.col(col).isNotNull()).distinct(), "ranks")
     n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = distinct.withColumn("_part", range_bucket(distinct, col, n_parts))
     return bucketed_rank(ranged, [col], "_part", rank_name=rank_name).drop("_part")

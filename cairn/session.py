@@ -60,6 +60,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the scratch folder and read it back, for steps that would compute it again each time."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably and return a DataFrame without its lineage.
 
