@@ -7,8 +7,8 @@ pass: an automaton names the pieces that end at each place, and the one that may
 the last piece of the prefix before it goes into a table. The tokens are read off
 the table from its end.
 
-No piece has a space mark behind another character, and many characters occur in no longer
-piece, so texts fall into short parts that are encoded once and remembered.
+BPE never joins two characters that stand next to each other in no piece, such as a letter and the space mark of the next
+word. Texts are cut there, and the short parts between the cuts are encoded once and remembered.
 """
 
 from __future__ import annotations
@@ -23,16 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cairn.llm.words import part_ids, slices
+from cairn.llm.words import Remembered, part_ids, slices
 
-SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 NEVER = float("inf")
-CACHE_PARTS = 400_000
 SLICE_BYTES = 2_000_000
-LONGEST_CACHED = 64
 
 
-class PieceEncoder(dict):
+class PieceEncoder(Remembered):
     """Ids of texts under a BPE model of SentencePiece.
 
     The dictionary holds the ids of the parts met so far, which are in UTF-32. Characters without a piece are spelled as their UTF-8 bytes,
@@ -63,12 +60,13 @@ class PieceEncoder(dict):
                 self.ids.append(self._ids(piece, pieces))
         self.automaton.make_automaton()
         self.single = pieces
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.turn):
-            raise ValueError("the model has pieces with a space mark behind another character")
-        #: Of each code point: 0 for the space mark, 1 if it occurs in longer pieces, else 2.
-        self.classes = np.full(0x110000, 2, np.uint8)
-        self.classes[[ord(c) for c in inner]] = 1
-        self.classes[ord(SPACE)] = 0
+        #: Number of each character of longer pieces, 0 for others, and which of them ever stand next to each other in a piece.
+        self.number = np.zeros(0x110000, np.uint16)
+        self.number[sorted(map(ord, inner))] = np.arange(1, len(inner) + 1)
+        self.adjacent = np.zeros((len(inner) + 1, len(inner) + 1), bool)
+        for piece in self.turn:
+            numbers = self.number[[ord(c) for c in piece]]
+            self.adjacent[numbers[:-1], numbers[1:]] = True
 
     def _ids(self, piece: str, pieces: dict[str, int]) -> bytes:
         if piece in pieces:
@@ -127,24 +125,20 @@ class PieceEncoder(dict):
             end -= len(self.pieces[last[end]])
         return b"".join(reversed(found))
 
-    def __missing__(self, key: bytes) -> bytes:
+    def make(self, key: bytes) -> bytes:
         part = key.decode("utf-32-le")
-        ids = self._ids(part, self.single) if self.classes[ord(part[0])] == 2 else self._encode_part(part)
-        if len(part) <= LONGEST_CACHED:
-            if len(self) >= CACHE_PARTS:
-                self.clear()
-            self[key] = ids
-        return ids
+        return self._encode_part(part) if self.number[ord(part[0])] else self._ids(part, self.single)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text. A part is made of space marks and the characters behind them that occur in longer pieces, or of one other character."""
+        """Ids of every text. Texts are cut into parts wherever no piece holds the two characters next to each other."""
         texts = [self.model.normalize(text) for text in texts]
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(text) for text in texts])
-        kinds = self.classes[codes]
-        before = np.concatenate([[2], kinds[:-1]])
-        before[ends[:-1][ends[:-1] < len(codes)]] = 2
-        starts = np.flatnonzero((kinds == 2) | (before == 2) | (kinds < before))
+        numbers = self.number[codes]
+        cut = np.ones(len(codes) + 1, bool)
+        cut[1:-1] = ~self.adjacent[numbers[:-1], numbers[1:]]
+        cut[ends] = True
+        starts = np.flatnonzero(cut[:-1])
         ids, bounds = part_ids(codes, starts, self.__getitem__)
         cuts = bounds[np.searchsorted(starts, np.concatenate([[0], ends]))]
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]

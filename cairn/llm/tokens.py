@@ -21,14 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from cairn.llm.words import part_ids, slices
+from cairn.llm.words import Remembered, part_ids, slices
 from cairn.session import scratch_path
 
 END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 PAGE_ROWS = 2000
-CACHE_WORDS = 400_000
 SLICE_BYTES = 4_000_000
 BROADCAST_FILES = 1_000_000
 # The rule of the tokenizers whose words can be encoded one by one.
@@ -52,7 +51,7 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-class WordEncoder(dict):
+class WordEncoder(Remembered):
     """Exact ids of whole texts, one tokenizer call for each distinct word.
 
     This holds for tokenizers that normalize with NFC and lower case, cut the text
@@ -78,13 +77,10 @@ class WordEncoder(dict):
                 and (cuts[0]["behavior"], cuts[0]["invert"]) == ("Removed", True) and cuts[0]["pattern"] == {"Regex": WORD_RULE}
                 and not cuts[1]["use_regex"] and not cuts[1]["add_prefix_space"] and config["model"]["type"] == "BPE")
 
-    def __missing__(self, key: bytes) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
+    def make(self, key: bytes) -> bytes:
         word = key.decode("utf-32-le")
         plain = word if word.isascii() and word.isprintable() else self.bytes_of.pre_tokenize_str(word)[0][0]
-        self[key] = ids = np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<i4").tobytes()
-        return ids
+        return np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text."""

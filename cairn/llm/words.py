@@ -96,6 +96,30 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mix(out), out_bounds
 
 
+class Remembered(dict):
+    """Results of ``make`` by key. Once ``limit`` are held, those not asked for since the last such time are forgotten."""
+
+    limit, longest_key = 250_000, 256
+
+    def __init__(self):
+        super().__init__()
+        self.before: dict[bytes, bytes] = {}
+
+    def __missing__(self, key: bytes) -> bytes:
+        found = self.before.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(key) <= self.longest_key:
+            if len(self) >= self.limit:
+                self.before = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+    def make(self, key: bytes) -> bytes:
+        raise NotImplementedError
+
+
 def part_ids(codes: np.ndarray, starts: np.ndarray, ids_of: Callable[[bytes], bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the parts into which ``starts`` cuts a text of code points, and the bounds of each part's ids.
 
