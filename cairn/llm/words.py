@@ -99,7 +99,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
 class Remembered(dict):
     """Results of ``make`` by key. Once ``limit`` are held, those not asked for since the last such time are forgotten."""
 
-    limit, longest_key = 250_000, 256
+    limit, longest_key = 100_000, 256
 
     def __init__(self):
         super().__init__()
