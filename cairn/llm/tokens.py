@@ -60,6 +60,8 @@ class WordEncoder(Remembered):
     encoded as a whole. The dictionary holds the ids of the words met so far, which are in UTF-32.
     """
 
+    limit = 100_000
+
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
