@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from cairn.llm import repetition
@@ -65,4 +66,4 @@ def test_documents_with_odd_rows(spark):
 @pytest.mark.parametrize("size", [16, 32, 64])
 def test_transform_is_inverted_exactly(size):
     there, _, back = repetition._transforms(size)
-    assert ((there @ back) % repetition.PRIME == __import__("numpy").eye(size)).all()
+    assert ((there @ back) % repetition.PRIME == np.eye(size)).all()
