@@ -55,50 +55,78 @@ def tile(item_at: np.ndarray, text_at: np.ndarray, run: int) -> list[tuple[int,
     return tiles
 
 
+def _covered(place: np.ndarray, pair: np.ndarray, pairs: int, run: int) -> np.ndarray:
+    """Words under runs that start at ``place``, for each of ``pairs`` groups; rows are sorted by group and place, without repeats."""
+    gap = np.full(len(place), run, np.int64)
+    inner = pair[1:] == pair[:-1]
+    gap[:-1][inner] = np.minimum(run, np.diff(place)[inner])
+    return np.bincount(pair, weights=gap, minlength=pairs).astype(np.int64)
+
+
 class _Items:
-    """The word runs of one block of benchmark items, ready for look-ups."""
+    """The word runs of one block of benchmark items, ready for look-ups.
 
-    def __init__(self, ids: list, texts: list[str], run: int):
+    A phrase that many items share finds all of them in each text that holds it. So the runs found in most items are set
+    aside, as far as they cover too little of an item to count as its copy: each copy holds one of the other runs, the probes.
+    """
+
+    def __init__(self, ids: list, texts: list[str], run: int, coverage: float):
         words, bounds = word_hashes(pa.array(texts, pa.string()))
         grams, at = shingle_hashes(words, bounds, run)
         self.ids, self.sizes = ids, np.diff(bounds)
+        self.needed = coverage * self.sizes
         owner = np.repeat(np.arange(len(ids)), np.diff(at))
-        place = np.arange(len(grams)) - at[owner]
         long_enough = self.sizes[owner] >= run
-        grams, owner, place = grams[long_enough], owner[long_enough], place[long_enough]
-        order = np.argsort(grams, kind="stable")
-        self.grams, self.owner, self.place = grams[order], owner[order], place[order]
-        self.mask = np.uint64((1 << max(10, int(len(grams)).bit_length() + 5)) - 1)
+        self.grams, self.at = grams, at
+        probes = np.flatnonzero(self._probes(owner, run) & long_enough)
+        order = probes[np.argsort(grams[probes], kind="stable")]
+        self.probe, self.owner = grams[order], owner[order]
+        self.mask = np.uint64((1 << max(10, int(len(order)).bit_length() + 5)) - 1)
         self.seen = np.zeros(int(self.mask) + 1, bool)
-        self.seen[(self.grams & self.mask).astype(np.int64)] = True
-
-    def shared(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(index into ``grams``, index into the items' runs) of every equal pair."""
+        self.seen[(self.probe & self.mask).astype(np.int64)] = True
+
+    def _probes(self, owner: np.ndarray, run: int) -> np.ndarray:
+        """Runs to look for: those in few items, by the lowest limit at which the others can't make a copy of their item."""
+        _, which, counts = np.unique(self.grams, return_inverse=True, return_counts=True)
+        common, place = counts[which], np.arange(len(self.grams)) - self.at[owner]
+        limit, open_items = np.zeros(len(self.ids), np.int64), np.ones(len(self.ids), bool)
+        bound = 1
+        while open_items.any():
+            aside = np.flatnonzero((common > bound) & open_items[owner])
+            fits = open_items & (_covered(place[aside], owner[aside], len(self.ids), run) < np.maximum(self.needed, 1))
+            limit[fits], open_items[fits] = bound, False
+            bound *= 2
+        return common <= limit[owner]
+
+    def candidates(self, grams: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(text, item) of every pair that shares a probe, in order."""
         maybe = np.flatnonzero(self.seen[(grams & self.mask).astype(np.int64)])
-        a = np.searchsorted(self.grams, grams[maybe], side="left")
-        n = np.searchsorted(self.grams, grams[maybe], side="right") - a
-        return np.repeat(maybe, n), np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
+        a = np.searchsorted(self.probe, grams[maybe], side="left")
+        n = np.searchsorted(self.probe, grams[maybe], side="right") - a
+        item = self.owner[np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        pairs = np.unique(text[np.repeat(maybe, n)] * len(self.ids) + item)
+        return np.divmod(pairs, max(1, len(self.ids)))
 
 
-def _search(items: _Items, texts: pa.Array, run: int, coverage: float) -> Iterator[tuple[int, int, float, list]]:
+def _search(items: _Items, texts: pa.Array, run: int) -> Iterator[tuple[int, int, float, list]]:
     words, bounds = word_hashes(texts)
     grams, at = shingle_hashes(words, bounds, run)
-    found, seed = items.shared(grams)
-    if len(found) == 0:
-        return
-    text = np.searchsorted(at, found, side="right") - 1
-    item = items.owner[seed]
-    order = np.lexsort((item, text))
-    found, seed, text, item = found[order], seed[order], text[order], item[order]
-    cuts = np.concatenate([[0], np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)) + 1, [len(text)]])
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        size = items.sizes[item[a]]
-        if len(np.unique(items.place[seed[a:b]])) + (b - a) * (run - 1) < coverage * size:
+    last = None
+    for text, item in zip(*items.candidates(grams, np.repeat(np.arange(len(texts)), np.diff(at)))):
+        if text != last:
+            own = grams[at[text]:at[text + 1]]
+            order = np.argsort(own, kind="stable")
+            own, last = own[order], text
+        wanted = items.grams[items.at[item]:items.at[item + 1]]
+        a = np.searchsorted(own, wanted, side="left")
+        n = np.searchsorted(own, wanted, side="right") - a
+        held = np.flatnonzero(n)
+        if _covered(held, np.zeros(len(held), np.int64), 1, run)[0] < items.needed[item]:
             continue
-        tiles = tile(items.place[seed[a:b]], found[a:b] - at[text[a]], run)
-        share = sum(t[2] for t in tiles) / size
-        if share >= coverage:
-            yield int(text[a]), int(item[a]), float(share), sorted(tiles)
+        tiles = tile(np.repeat(np.arange(len(n)), n), order[np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())], run)
+        covered = sum(t[2] for t in tiles)
+        if covered >= items.needed[item]:
+            yield int(text), int(item), float(covered / items.sizes[item]), sorted(tiles)
 
 
 def find_copies(docs: DataFrame, benchmark: DataFrame, least_run: int = LEAST_RUN, coverage: float = COVERAGE,
@@ -125,12 +153,12 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, least_run: int = LEAST_RU
 
     def block(k: int) -> DataFrame:
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toPandas()
-        items = docs.sparkSession.sparkContext.broadcast(_Items(rows["item_id"].tolist(), rows["text"].tolist(), least_run))
+        items = docs.sparkSession.sparkContext.broadcast(_Items(rows["item_id"].tolist(), rows["text"].tolist(), least_run, coverage))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start, piece in slices(batch.column("text")):
-                    hits = list(_search(items.value, piece, least_run, coverage))
+                    hits = list(_search(items.value, piece, least_run))
                     if hits:
                         text, item, share, tiles = zip(*hits)
                         yield pa.RecordBatch.from_arrays(

@@ -1,6 +1,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from cairn.llm import decontaminate
 
@@ -57,3 +59,32 @@ def test_finds_whole_and_reordered_copies_only(spark):
     assert {(r.doc_id, r.item_id, r.coverage) for r in decontaminate.find_copies(docs, bench, block_chars=200).collect()} == want
     assert decontaminate.find_copies(docs, bench.limit(0)).count() == 0
     assert decontaminate.find_copies(docs.limit(0), bench).count() == 0
+
+
+@pytest.mark.parametrize("coverage", [0.3, 0.5, 1.0])
+def test_common_phrases_hide_no_copy(coverage):
+    """Items made of few phrases, so that most runs occur in many items, against tiling every pair."""
+    rng = random.Random(7)
+    phrases = [[f"w{rng.randrange(40)}" for _ in range(rng.randint(2, 6))] for _ in range(12)]
+    build = lambda n: [w for _ in range(n) for w in rng.choice(phrases)]
+    items, texts = [build(rng.randint(1, 4)) for _ in range(40)], [build(rng.randint(0, 9)) for _ in range(40)]
+    want = set()
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            covered = sum(n for _, _, n in _brute_tiles(item, text, 3))
+            if len(item) >= 3 and covered >= coverage * len(item):
+                want.add((t, i, covered / len(item)))
+    block = decontaminate._Items(list(range(len(items))), [" ".join(x) for x in items], 3, coverage)
+    found = decontaminate._search(block, pa.array([" ".join(x) for x in texts]), 3)
+    assert want and {(t, i, share) for t, i, share, _ in found} == want
+
+
+def test_shared_question_phrase_makes_no_candidates():
+    phrase = "which of the following statements about this is most accurate"
+    items = [phrase + "".join(f" a{i}x{k}" for k in range(30)) for i in range(500)]
+    block = decontaminate._Items(list(range(500)), items, 5, 0.5)
+    texts = pa.array([phrase + " and more prose of our own", items[3]])
+    assert [(t, i, share) for t, i, share, _ in decontaminate._search(block, texts, 5)] == [(1, 3, 1.0)]
+    words, bounds = decontaminate.word_hashes(texts)
+    grams, at = decontaminate.shingle_hashes(words, bounds, 5)
+    assert len(block.candidates(grams, np.repeat([0, 1], np.diff(at)))[0]) == 1
