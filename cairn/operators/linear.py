@@ -33,18 +33,13 @@ class Moments:
         return [pos[c] for c in cols]
 
 
-def moments(df: DataFrame, cols: Sequence[str], complete: bool = True) -> Moments:
-    """Count, means and population covariances of ``cols`` over complete rows."""
-    cols = list(cols)
-    data = df.dropna(subset=cols) if complete else df
-    x = {c: F.col(f"`{c}`").cast("double") for c in cols}
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i <= j:
-                aggs.append(F.covar_pop(x[a], x[b]).alias(f"c_{i}_{j}"))
-    row = data.agg(*aggs).first()
+def _moment_sums(cols: Sequence[str]) -> list:
+    x = [F.col(f"`{c}`").cast("double") for c in cols]
+    return ([F.count(F.lit(1)).alias("n")] + [F.avg(v).alias(f"m{i}") for i, v in enumerate(x)]
+            + [F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(x) for j, b in enumerate(x) if i <= j])
+
+
+def _read_moments(row, cols: list[str]) -> Moments:
     d = len(cols)
     mean = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(d)], dtype=float)
     cov = np.zeros((d, d))
@@ -55,6 +50,27 @@ def moments(df: DataFrame, cols: Sequence[str], complete: bool = True) -> Moment
     return Moments(cols, int(row["n"]), mean, cov)
 
 
+def moments(df: DataFrame, cols: Sequence[str], complete: bool = True) -> Moments:
+    """Count, means and population covariances of ``cols`` over complete rows."""
+    cols = list(cols)
+    data = df.dropna(subset=cols) if complete else df
+    return _read_moments(data.agg(*_moment_sums(cols)).first(), cols)
+
+
+def fold_moments(df: DataFrame, fold: str, cols: Sequence[str]) -> dict[int, Moments]:
+    """Moments of the complete rows of every fold, from one pass; ``fold`` has few values."""
+    cols = list(cols)
+    return {row[fold]: _read_moments(row, cols) for row in df.dropna(subset=cols).groupBy(fold).agg(*_moment_sums(cols)).collect()}
+
+
+def merge_moments(parts: Sequence[Moments]) -> Moments:
+    """Moments of all rows of ``parts`` together."""
+    n = sum(p.n for p in parts)
+    mean = sum(p.n * p.mean for p in parts) / n
+    cov = sum(p.n * (p.cov + np.outer(p.mean - mean, p.mean - mean)) for p in parts) / n
+    return Moments(parts[0].names, n, mean, cov)
+
+
 @dataclass
 class OLSFit:
     terms: list[str]            # "(Intercept)" first, then features
@@ -161,6 +177,40 @@ def lasso_from_moments(m: Moments, features: Sequence[str], target: str, penalty
     return float(b), w
 
 
+def elastic_net_from_moments(m: Moments, features: Sequence[str], target: str, alpha: float, l1_ratio: float):
+    """Minimize (1/2n) RSS + alpha * (l1_ratio * |w|_1 + (1 - l1_ratio) / 2 * |w|^2), the intercept unpenalized.
+
+    Coordinate descent finds which coefficients are zero and the signs of the others; given those, the minimizer solves
+    linear equations. Descent goes on until their solution meets the conditions of a minimum. Constant features get 0.
+    """
+    fi, ti = m.index(features), m.index([target])[0]
+    s, r = m.cov[np.ix_(fi, fi)], m.cov[fi, ti]
+    l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
+    live = np.flatnonzero(np.diag(s) > 0)
+    scale = np.sqrt(np.diag(s))
+    w = np.zeros(len(fi))
+    for _ in range(100_000):
+        for _ in range(20):
+            for j in live:
+                rho = r[j] - s[j] @ w + s[j, j] * w[j]
+                w[j] = np.sign(rho) * max(abs(rho) - l1, 0.0) / (s[j, j] + l2)
+        used = live if l1 == 0 else np.flatnonzero(w)
+        exact = np.zeros(len(fi))
+        exact[used] = np.linalg.lstsq(s[np.ix_(used, used)] + l2 * np.eye(len(used)), r[used] - l1 * np.sign(w[used]), rcond=None)[0]
+        slack = 1e-9 * scale * math.sqrt(m.cov[ti, ti])
+        pull = np.abs(r - s @ exact - l2 * exact)
+        if l1 == 0 or ((np.sign(exact[used]) == np.sign(w[used])).all() and (pull <= l1 + slack).all()):
+            return float(m.mean[ti] - m.mean[fi] @ exact), exact
+    raise RuntimeError("coordinate descent found no minimum")
+
+
+def squared_error(m: Moments, features: Sequence[str], target: str, intercept: float, w: np.ndarray) -> float:
+    """Sum of squared errors of a linear model over the rows that ``m`` describes."""
+    fi, ti = m.index(features), m.index([target])[0]
+    shift = m.mean[ti] - intercept - m.mean[fi] @ w
+    return float(m.n * max(0.0, m.cov[ti, ti] - 2 * m.cov[fi, ti] @ w + w @ m.cov[np.ix_(fi, fi)] @ w + shift ** 2))
+
+
 def lasso_objective(m: Moments, features, target, b, w, penalty):
     fi = m.index(features)
     ti = m.index([target])[0]

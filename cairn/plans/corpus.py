@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cairn.operators import cluster as CL
 from cairn.operators import sampling
 from cairn.operators import text as T
+from cairn.operators.median_clusters import median_clusters
 from cairn.operators.windows import dense_rank_values
 from cairn.session import cut_lineage
 from cairn.sources.files import read_table
@@ -117,6 +118,19 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return res.assignments.select("name", F.col("cluster").cast("int"), "distance")
 
 
+def manhattan_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each book's cluster and distance by the Manhattan distance of TF-IDF vectors, around median centres."""
+    return median_clusters(book_vectors(spark, data_dir), "name", k).assignments
+
+
+def write_manhattan_clusters(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10) -> None:
+    """Those clusters as ``assignments`` and their ``centres`` (cluster, term, weight)."""
+    from cairn.sources.files import write_table
+    result = median_clusters(book_vectors(spark, data_dir), "name", k)
+    write_table(result.assignments, f"{out_dir}/assignments", "parquet")
+    write_table(result.centroids.withColumnRenamed("w", "weight"), f"{out_dir}/centres", "parquet")
+
+
 def cluster_top_terms(spark: SparkSession, data_dir: str, k: int = 5, n: int = 20) -> DataFrame:
     """Size and the twenty heaviest centroid terms of each book cluster."""
     return CL.top_terms(kmeans_result(spark, data_dir, k), n)

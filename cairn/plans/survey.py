@@ -3,11 +3,17 @@ score evaluation, seeded splits and folds, and diabetes classifiers."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+import numpy as np
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import metrics, models, sampling, stats
-from cairn.sources.files import read_table
+from cairn.operators.descent import Epoch, best_epoch, minibatch_paths
+from cairn.sources.files import read_table, write_table
 
 ID = "respondent_id"
 LABEL = "Diabetes_binary"
@@ -127,8 +133,6 @@ def cross_predict(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SE
     data, _ = _complete_features(spark, data_dir)
     folds = kfold(spark, data_dir, k, seed)
     data = data.join(folds, ID).select(ID, "fold", "features", "label").cache()
-    from concurrent.futures import ThreadPoolExecutor
-
     def fold_model(f: int):
         return models.logistic(reg=0.0).fit(data.filter(F.col("fold") != f))
 
@@ -145,33 +149,106 @@ def cross_predict(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SE
 MODEL_METRICS = ["tp", "fp", "tn", "fn", "accuracy", "error", "precision", "recall", "f1", "auc"]
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str, seed: int = SEED, trees: int = 100,
-                          rounds: int = 50) -> DataFrame:
-    """Logistic regression, random forest and boosted trees on one seeded 80/20 split."""
-    data, _ = _complete_features(spark, data_dir)
+METRICS_SCHEMA = ("model string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, error double, precision double, "
+                  "recall double, f1 double, auc double")
+
+
+def fit_classifiers(spark: SparkSession, data_dir: str, seed: int = SEED, trees: int = 100,
+                    rounds: int = 50) -> tuple[dict[str, Model], DataFrame, list[str]]:
+    """Logistic regression, random forest and boosted trees fitted on the training side of one seeded 80/20 split.
+
+    Returns the models by name, the test rows and the feature names.
+    """
+    data, feats = _complete_features(spark, data_dir)
     split = sampling.train_test_split(data, ID, 0.2, seed).select(ID, "features", "label", "split").cache()
     train = split.filter("split = 'train'")
-    test = split.filter("split = 'test'")
     estimators = {
         "logistic": models.logistic(reg=0.0),
         "forest": models.forest_classifier(trees=trees, seed=seed),
         "boosted": models.boosted_classifier(rounds=rounds, seed=seed),
     }
-    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        fitted = dict(zip(estimators, pool.map(lambda est: est.fit(train), estimators.values())))
+    return fitted, split.filter("split = 'test'"), feats
+
+
+def _scored(model: Model, test: DataFrame) -> DataFrame:
+    return model.transform(test).select("label", "prediction", models.positive_probability().alias("score"))
+
 
+def _model_metrics(fitted: dict[str, Model], test: DataFrame) -> DataFrame:
     def evaluate(item) -> tuple:
-        name, est = item
-        scored = est.fit(train).transform(test).select(
-            "label", F.col("prediction"), models.positive_probability().alias("score")).cache()
+        name, model = item
+        scored = _scored(model, test).cache()
         c = metrics.binary_counts(scored, "label", "prediction", positive=1.0).first()
         auc = metrics.auc_value(scored, "label", "score", positive=1.0)
         scored.unpersist()
         return (name, *[c[m] for m in MODEL_METRICS[:-1]], None if auc is None else float(auc))
 
     with ThreadPoolExecutor(max_workers=3) as pool:
-        rows = list(pool.map(evaluate, estimators.items()))
-    return spark.createDataFrame(rows, "model string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, "
-                                       "error double, precision double, recall double, f1 double, auc double")
+        rows = list(pool.map(evaluate, fitted.items()))
+    return test.sparkSession.createDataFrame(rows, METRICS_SCHEMA)
+
+
+def _model_roc_points(fitted: dict[str, Model], test: DataFrame) -> DataFrame:
+    def points(name: str, model: Model) -> DataFrame:
+        table = metrics.roc_table(_scored(model, test), "label", "score", positive=1.0)
+        tp, fp = F.col("cum_pos"), F.col("cum_neg")
+        return table.select(F.lit(name).alias("model"), "threshold", tp.alias("tp"), fp.alias("fp"),
+                            F.coalesce(F.try_divide(tp, F.col("P")), F.lit(0.0)).alias("tpr"),
+                            F.coalesce(F.try_divide(fp, F.col("N")), F.lit(0.0)).alias("fpr"))
+
+    return reduce(DataFrame.unionByName, [points(name, model) for name, model in fitted.items()])
+
+
+def _tree_importances(fitted: dict[str, Model], test: DataFrame, feats: list[str]) -> DataFrame:
+    rows = []
+    for name in ("forest", "boosted"):
+        ranked = sorted(models.named_importances(fitted[name], feats), key=lambda t: (-t[1], t[0]))
+        rows += [(name, f, v, i + 1) for i, (f, v) in enumerate(ranked)]
+    return test.sparkSession.createDataFrame(rows, "model string, feature string, importance double, rank int")
+
+
+def classifier_comparison(spark: SparkSession, data_dir: str, seed: int = SEED, trees: int = 100,
+                          rounds: int = 50) -> DataFrame:
+    """Counts, rates and ROC area of the three classifiers on the held-out rows."""
+    fitted, test, _ = fit_classifiers(spark, data_dir, seed, trees, rounds)
+    return _model_metrics(fitted, test)
+
+
+def classifier_roc_points(spark: SparkSession, data_dir: str, seed: int = SEED, trees: int = 100, rounds: int = 50) -> DataFrame:
+    """ROC points of the three classifiers on the held-out rows, one for each distinct score."""
+    fitted, test, _ = fit_classifiers(spark, data_dir, seed, trees, rounds)
+    return _model_roc_points(fitted, test)
+
+
+def write_classifier_study(spark: SparkSession, data_dir: str, out_dir: str, seed: int = SEED, trees: int = 100, rounds: int = 50) -> None:
+    """Fit the three classifiers once; write ``metrics``, ``roc_points`` and the tree models' ranked ``importances``."""
+    fitted, test, feats = fit_classifiers(spark, data_dir, seed, trees, rounds)
+    write_table(_model_metrics(fitted, test), f"{out_dir}/metrics", "parquet")
+    write_table(_model_roc_points(fitted, test), f"{out_dir}/roc_points", "parquet")
+    write_table(_tree_importances(fitted, test, feats), f"{out_dir}/importances", "parquet")
+
+
+def _minibatch_paths(spark: SparkSession, data_dir: str) -> tuple[list[Epoch], list[str]]:
+    df = load(spark, data_dir).dropna(how="any")
+    feats = feature_columns(df)
+    return minibatch_paths(df, ID, feats, LABEL), feats
+
+
+def minibatch_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation errors and weight length after each epoch of two linear classifiers learned in small batches."""
+    path, _ = _minibatch_paths(spark, data_dir)
+    rows = [(e.loss, e.number, e.errors, float(np.linalg.norm(e.weights))) for e in path]
+    return spark.createDataFrame(rows, "loss string, epoch int, errors bigint, weight_norm double")
+
+
+def minibatch_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights that each of them keeps: those of the epoch with fewest validation errors."""
+    path, feats = _minibatch_paths(spark, data_dir)
+    best = [best_epoch(path, loss) for loss in sorted({e.loss for e in path})]
+    rows = [(e.loss, e.number, term, float(w)) for e in best for term, w in zip(["intercept", *feats], e.weights)]
+    return spark.createDataFrame(rows, "loss string, epoch int, term string, weight double")
 
 
 # ----------------------------------------------------------- reference SQL

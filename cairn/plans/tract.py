@@ -4,11 +4,14 @@ neighbour regression and crime classes."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import clean, features, linear, metrics, models, sampling, stats
 from cairn.operators.multinomial import MultinomialFit, fit_multinomial
+from cairn.operators.neighbors import knn_grid
+from cairn.operators.order import exact_quantiles
 from cairn.sources.files import read_table
 
 ALL = ["crim", "zn", "indus", "chas", "nox", "rm", "age", "dis", "rad", "tax", "ptratio", "lstat", "medv"]
@@ -204,22 +207,28 @@ def crime_class_confusion(spark: SparkSession, data_dir: str, seed: int = SEED)
     return metrics.confusion_matrix(crime_class_predictions(spark, data_dir, seed), "crime_class", "predicted")
 
 
-def knn_loo_press(spark: SparkSession, data_dir: str, ks=(1, 2, 3)) -> DataFrame:
-    """Leave-one-out PRESS and predicted R^2 of neighbour regression of crim on
-    unscaled rm and rad (ties by smaller tract_id), one search at the largest k."""
-    from cairn.operators.neighbors import knn_grid
-
-    df = load(spark, data_dir).select("tract_id", "rm", "rad", "crim")
+def neighbour_press(df: DataFrame, ks=(1, 2, 3)) -> list[tuple[int, float, float]]:
+    """(k, PRESS, predicted R^2) of leave-one-out neighbour regression of crim on unscaled rm and rad."""
+    df = df.select("tract_id", "rm", "rad", "crim")
     nn = knn_grid(df, df, "tract_id", "tract_id", ["rm", "rad"], max(ks), exclude_self=True)
-    vals = df.select(F.col("tract_id").alias("nn_tract_id"), F.col("crim").alias("_v"))
-    preds = nn.join(vals, "nn_tract_id").groupBy("tract_id").agg(
-        *[F.avg(F.when(F.col("rank") <= k, F.col("_v"))).alias(f"p{k}") for k in ks])
-    joined = preds.join(df.select("tract_id", "crim"), "tract_id")
+    joined = _neighbour_means(nn, df, ks).join(df.select("tract_id", "crim"), "tract_id")
     mean = df.agg(F.avg("crim")).first()[0]
-    row = joined.agg(*[F.sum((F.col("crim") - F.col(f"p{k}")) ** 2).alias(f"press{k}") for k in ks]).first()
+    row = joined.agg(*[F.sum((F.col("crim") - F.col(f"knn_{k}")) ** 2).alias(f"press{k}") for k in ks]).first()
     ss = df.agg(F.sum((F.col("crim") - F.lit(mean)) ** 2)).first()[0]
-    rows = [(int(k), float(row[f"press{k}"]), float(1.0 - row[f"press{k}"] / ss)) for k in ks]
-    return spark.createDataFrame(rows, "k int, press double, pred_r2 double")
+    return [(int(k), float(row[f"press{k}"]), float(1.0 - row[f"press{k}"] / ss)) for k in ks]
+
+
+def _neighbour_means(nn: DataFrame, known: DataFrame, ks) -> DataFrame:
+    """Mean crim of the nearest 1, 2, ... ``known`` tracts of each tract: (tract_id, knn_1, knn_2, ...)."""
+    values = known.select(F.col("tract_id").alias("nn_tract_id"), F.col("crim").alias("_v"))
+    return nn.join(values, "nn_tract_id").groupBy("tract_id").agg(
+        *[F.avg(F.when(F.col("rank") <= k, F.col("_v"))).alias(f"knn_{k}") for k in ks])
+
+
+def knn_loo_press(spark: SparkSession, data_dir: str, ks=(1, 2, 3)) -> DataFrame:
+    """Leave-one-out PRESS and predicted R^2 of neighbour regression of crim on
+    unscaled rm and rad (ties by smaller tract_id), one search at the largest k."""
+    return spark.createDataFrame(neighbour_press(load(spark, data_dir), ks), "k int, press double, pred_r2 double")
 
 
 def _train_rows(spark, data_dir, seed):
@@ -260,6 +269,98 @@ def crime_analysis_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     return spark.createDataFrame(rows, "step string, item string, value double")
 
 
+def _predicted(fit: linear.OLSFit):
+    return sum((F.lit(float(w)) * F.col(c) for c, w in zip(fit.features, fit.estimate[1:])), F.lit(float(fit.estimate[0])))
+
+
+def crime_test_predictions(spark: SparkSession, data_dir: str, seed: int = SEED, ks=(1, 2, 3)) -> DataFrame:
+    """Crime rate of the held-out tracts as predicted by two linear models and by the nearest training tracts.
+
+    ``screened`` uses the five predictors that correlation screening leaves, ``final`` only rm and rad; predictors that are
+    constant in training are left out.
+    """
+    split = _train_rows(spark, data_dir, seed)
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    m = linear.moments(train, FIVE + ["crim"])
+    varied = [c for c in FIVE if m.cov[m.index([c])[0], m.index([c])[0]] > 0]
+    fits = {"screened": linear.ols_from_moments(m, varied, "crim"),
+            "final": linear.ols_from_moments(m, [c for c in ("rm", "rad") if c in varied], "crim")}
+    nn = knn_grid(test.select("tract_id", "rm", "rad"), train.select("tract_id", "rm", "rad"), "tract_id", "tract_id", ["rm", "rad"], max(ks))
+    wide = test.join(_neighbour_means(nn, train, ks), "tract_id").select(
+        "tract_id", F.col("crim").cast("double").alias("crim"), *[_predicted(fit).alias(name) for name, fit in fits.items()],
+        *[f"knn_{k}" for k in ks])
+    return wide.unpivot(["tract_id", "crim"], [*fits, *[f"knn_{k}" for k in ks]], "model", "predicted").select(
+        "tract_id", "model", "crim", "predicted")
+
+
+def crime_test_errors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Test RMSE of each of those models; for neighbour models also the leave-one-out PRESS on training tracts."""
+    press = spark.createDataFrame([(f"knn_{k}", p) for k, p, _ in neighbour_press(_train_rows(spark, data_dir, seed).where("split = 'train'"))],
+                                  "model string, train_press double")
+    errors = crime_test_predictions(spark, data_dir, seed).groupBy("model").agg(
+        F.sqrt(F.avg((F.col("crim") - F.col("predicted")) ** 2)).alias("test_rmse"))
+    return errors.join(press, "model", "left")
+
+
+def influence_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual, leverage and Cook's distance of every tract in the model of crim on rm and rad."""
+    df = load(spark, data_dir)
+    m = linear.moments(df, ["rm", "rad", "crim"])
+    fit = linear.ols_from_moments(m, ["rm", "rad"], "crim")
+    inverse = np.linalg.inv(m.n * m.cov[:2, :2])
+    rm, rad = (F.col(c) - F.lit(float(m.mean[k])) for k, c in enumerate(("rm", "rad")))
+    leverage = (F.lit(1.0 / m.n) + F.lit(float(inverse[0, 0])) * rm * rm + F.lit(2 * float(inverse[0, 1])) * rm * rad
+                + F.lit(float(inverse[1, 1])) * rad * rad)
+    free = F.lit(1.0) - F.col("leverage")
+    exact = fit.rss <= 1e-24 * m.n * (m.cov[2, 2] + m.mean[2] ** 2)  # no more than rounding is left over
+    standard = F.lit(None).cast("double") if exact else F.when(free > 1e-12, F.col("residual") / (F.lit(fit.residual_se) * F.sqrt(free)))
+    return (df.select("tract_id", _predicted(fit).alias("fitted"), "crim", leverage.alias("leverage"))
+            .select("tract_id", "fitted", (F.col("crim") - F.col("fitted")).alias("residual"), "leverage")
+            .withColumn("std_residual", standard)
+            .withColumn("cooks_distance", F.col("std_residual") ** 2 * F.try_divide(F.col("leverage"), F.lit(3.0) * free)))
+
+
+def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, quartiles and maximum of that model's residuals."""
+    shares = [0.0, 0.25, 0.5, 0.75, 1.0]
+    values = exact_quantiles(influence_diagnostics(spark, data_dir), ["residual"], shares)["residual"]
+    return spark.createDataFrame([tuple(values)], "min double, q1 double, median double, q3 double, max double")
+
+
+L1_RATIOS = (0.0, 0.5, 1.0)
+ALPHAS = (0.01, 0.1, 1.0, 10.0)
+
+
+def _penalty_errors(spark: SparkSession, data_dir: str) -> tuple[dict[int, linear.Moments], list[tuple[float, float, float]]]:
+    """Moments of ten folds, and (l1_ratio, alpha, cross-validated RMSE) of every penalty. The table is read once for all fits."""
+    df = load(spark, data_dir).withColumn("fold", F.pmod(F.conv(F.substring(sampling.seeded_hash("tract_id", "fold"), 1, 8), 16, 10)
+                                                        .cast("long"), F.lit(10)).cast("int"))
+    folds = linear.fold_moments(df, "fold", ALL)
+    others = {f: linear.merge_moments([m for g, m in folds.items() if g != f]) for f in folds}
+    rows = []
+    for ratio in L1_RATIOS:
+        for alpha in ALPHAS:
+            total = sum(linear.squared_error(folds[f], PREDICTORS, "crim", *linear.elastic_net_from_moments(m, PREDICTORS, "crim", alpha, ratio))
+                        for f, m in others.items())
+            rows.append((ratio, alpha, float(np.sqrt(total / sum(m.n for m in folds.values())))))
+    return folds, rows
+
+
+def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of the crime model under ridge, elastic net and lasso penalties; ``chosen`` marks the best."""
+    _, rows = _penalty_errors(spark, data_dir)
+    best = min(rows, key=lambda r: r[2])
+    return spark.createDataFrame([(*r, r is best) for r in rows], "l1_ratio double, alpha double, cv_rmse double, chosen boolean")
+
+
+def chosen_penalty_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the crime model under the chosen penalty, fitted on all tracts."""
+    folds, rows = _penalty_errors(spark, data_dir)
+    ratio, alpha, _ = min(rows, key=lambda r: r[2])
+    fit = linear.elastic_net_from_moments(linear.merge_moments(list(folds.values())), PREDICTORS, "crim", alpha, ratio)
+    return _coef_frame(spark, *fit, PREDICTORS)
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over a view named tract_housing.
 

@@ -8,9 +8,10 @@ month's file still counts under its own date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.functions.parsing import month_key
 from cairn.operators import stats
 from cairn.operators.windows import lag_matrix
 from cairn.sources import lines as L
@@ -98,6 +99,22 @@ def monthly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return stats.group_quantiles(obs, "month", "dry_bulb", [0.25, 0.5, 0.75])
 
 
+def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's mean dry bulb as known after every file that brought lines of it, in order of file names.
+
+    Lines are counted and summed per month and file first, so the running totals pass over one row for each.
+    """
+    obs = L.parse_fields(load_lines(spark, data_dir), {"dry_bulb": L.DRY_BULB}, text={"day": L.DATE}, keep=("file_name",))
+    parts = obs.groupBy(month_key("day").alias("month"), "file_name").agg(
+        F.count(F.lit(1)).alias("lines_added"), F.sum("dry_bulb").alias("_sum"))
+    by_file = Window.partitionBy("month").orderBy("file_name")
+    so_far = by_file.rowsBetween(Window.unboundedPreceding, 0)
+    totals = parts.withColumn("lines_total", F.sum("lines_added").over(so_far)).withColumn(
+        "mean_temperature", F.sum("_sum").over(so_far) / F.col("lines_total"))
+    return totals.select("month", "file_name", "lines_added", "lines_total", "mean_temperature",
+                         F.lag("mean_temperature").over(by_file).alias("previous_mean"))
+
+
 def station_lag_matrix(spark: SparkSession, data_dir: str, lags: int = 10) -> DataFrame:
     """Daily mean dry bulb per station as ten-lag forecasting rows."""
     obs = L.observations(load_lines(spark, data_dir), {"dry_bulb": L.DRY_BULB}, with_station=True)
@@ -146,6 +163,16 @@ obs AS (
   FROM f WHERE len(s) >= 13)
 """
 
+MONTH_RESTATEMENTS_SQL = f"""
+WITH f AS (SELECT file_name, string_split(line, ',') AS s FROM weather_lines),
+obs AS (SELECT file_name, substr(s[2], 1, 6) AS month, {_num(8)} AS dry_bulb FROM f WHERE len(s) >= 13),
+files AS (SELECT DISTINCT month, file_name FROM obs WHERE dry_bulb IS NOT NULL),
+known AS (SELECT f.month, f.file_name, count(*) FILTER (WHERE o.file_name = f.file_name) AS lines_added, count(*) AS lines_total,
+            avg(o.dry_bulb) AS mean_temperature
+          FROM files f JOIN obs o ON o.month = f.month AND o.file_name <= f.file_name WHERE o.dry_bulb IS NOT NULL GROUP BY ALL)
+SELECT *, lag(mean_temperature) OVER (PARTITION BY month ORDER BY file_name) AS previous_mean FROM known
+"""
+
 DAILY_WIND_RANGE_SQL = _OBS + """
 SELECT day, max(wind_speed) - min(wind_speed) AS wind_range
 FROM obs WHERE wind_speed IS NOT NULL GROUP BY day

@@ -79,3 +79,21 @@ def test_feature_importances_sum_to_one(spark, sf01):
     rows = S.feature_importances(spark, sf01, trees=10).collect()
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_roc_points_give_the_compared_areas(spark, sf001, tmp_path):
+    from cairn.plans import survey as S
+
+    S.write_classifier_study(spark, sf001, str(tmp_path), trees=5, rounds=3)
+    points = S.classifier_roc_points(spark, sf001, trees=5, rounds=3).toPandas()
+    compared = spark.read.parquet(f"{tmp_path}/metrics").toPandas().set_index("model")
+    assert spark.read.parquet(f"{tmp_path}/roc_points").count() == len(points)
+    for model, curve in points.groupby("model"):
+        curve = curve.sort_values("threshold", ascending=False)
+        assert curve["threshold"].is_unique and (curve["tp"] + curve["fp"]).is_monotonic_increasing
+        row, x, y = compared.loc[model], [0.0, *curve["fpr"]], [0.0, *curve["tpr"]]
+        assert curve["tp"].iloc[-1] == row["tp"] + row["fn"] and curve["fp"].iloc[-1] == row["fp"] + row["tn"]
+        area = sum((b - a) * (c + d) / 2 for a, b, c, d in zip(x, x[1:], y, y[1:]))
+        assert abs(area - row["auc"]) < 1e-9
+    ranks = spark.read.parquet(f"{tmp_path}/importances").groupBy("model").count().collect()
+    assert {(r["model"], r["count"]) for r in ranks} == {("forest", 21), ("boosted", 21)}

@@ -8,6 +8,7 @@ CASES = [
     (W.daily_min_humidity, W.DAILY_MIN_HUMIDITY_SQL, ["day"]),
     (W.daily_dew_point_stats, W.DAILY_DEW_POINT_STATS_SQL, ["day"]),
     (W.monthly_correlations, W.MONTHLY_CORRELATIONS_SQL, ["month", "a", "b"]),
+    (W.month_restatements, W.MONTH_RESTATEMENTS_SQL, ["month", "file_name"]),
     (W.line_quarantine, W.LINE_QUARANTINE_SQL, ["file_name", "reason"]),
     (W.station_lag_matrix, W.STATION_LAG_MATRIX_SQL, ["station", "day"]),
     (W.temperature_histogram, W.TEMPERATURE_HISTOGRAM_SQL, ["bin"]),
