@@ -14,6 +14,7 @@ word. Texts are cut there, and the short parts between the cuts are encoded once
 from __future__ import annotations
 
 import os
+from codecs import utf_32_le_decode
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from cairn.llm.words import Remembered, part_ids, slices
 
 NEVER = float("inf")
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 class PieceEncoder(Remembered):
@@ -36,6 +37,8 @@ class PieceEncoder(Remembered):
     or as the unknown id where the model has no bytes.
     """
 
+    limit = 100_000
+
     def __init__(self, model: bytes):
         super().__init__()
         self.model = SentencePieceProcessor(model_proto=model)
@@ -126,7 +129,7 @@ class PieceEncoder(Remembered):
         return b"".join(reversed(found))
 
     def make(self, key: bytes) -> bytes:
-        part = key.decode("utf-32-le")
+        part = utf_32_le_decode(key)[0]
         return self._encode_part(part) if self.number[ord(part[0])] else self._ids(part, self.single)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

@@ -127,13 +127,22 @@ def part_ids(codes: np.ndarray, starts: np.ndarray, ids_of: Callable[[bytes], by
     """
     offsets = np.append(starts, len(codes)).astype(np.int64) * 4
     parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(codes)]).dictionary_encode()
-    found = [ids_of(part) for part in parts.dictionary.to_pylist()]
-    sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+    found = list(map(ids_of, parts.dictionary.to_numpy(zero_copy_only=False)))
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     which = parts.indices.to_numpy()
     counts = sizes[which]
     bounds = np.concatenate([[0], np.cumsum(counts)])
     from_ = np.arange(bounds[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - bounds[:-1], counts)
-    return np.frombuffer(b"".join(found), "<i4")[from_], bounds
+    ids = np.frombuffer(b"".join(found), "<i4")[from_]
+    del parts, found, from_
+    return_memory()
+    return ids, bounds
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system. Arrow and the C library keep it otherwise, in every Python worker, long after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices(texts: pa.Array, limit: int = BATCH_BYTES):
@@ -144,3 +153,4 @@ def slices(texts: pa.Array, limit: int = BATCH_BYTES):
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b > a:
             yield int(a), texts.slice(int(a), int(b - a))
+    return_memory()
