@@ -12,6 +12,8 @@ import json
 import os
 import unicodedata
 import zlib
+from array import array
+from codecs import utf_32_le_decode
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from cairn.llm.words import Remembered, part_ids, slices
 from cairn.session import scratch_path
@@ -28,7 +30,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 PAGE_ROWS = 2000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 BROADCAST_FILES = 1_000_000
 # The rule of the tokenizers whose words can be encoded one by one.
 WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,6 +38,8 @@ WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE, LETTER, NUMBER, OTHER, NEWER = range(5)
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+# Byte-level BPE writes each byte as a letter: visible ones as themselves, the others as the letters from U+0100 on.
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 @cache
@@ -65,7 +69,7 @@ class WordEncoder(Remembered):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.tokenize = self.tokenizer.model.tokenize
         config = json.loads(definition)
         self.special = [t["content"] for t in config.get("added_tokens") or []]
         self.by_word = self._cuts_words(config)
@@ -80,9 +84,9 @@ class WordEncoder(Remembered):
                 and not cuts[1]["use_regex"] and not cuts[1]["add_prefix_space"] and config["model"]["type"] == "BPE")
 
     def make(self, key: bytes) -> bytes:
-        word = key.decode("utf-32-le")
-        plain = word if word.isascii() and word.isprintable() else self.bytes_of.pre_tokenize_str(word)[0][0]
-        return np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<i4").tobytes()
+        word = utf_32_le_decode(key)[0]
+        plain = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("i", [t.id for t in self.tokenize(plain)]).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text."""
