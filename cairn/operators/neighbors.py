@@ -100,6 +100,8 @@ def knn(query: DataFrame, ref: DataFrame, qkey: str, rkey: str, features: Sequen
         "_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
     r = r.withColumn("_rb", F.pmod(F.xxhash64("_rk"), F.lit(rb)).cast("int")).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    # one task for each pair of blocks, so that a task's memory doesn't grow with the tables
+    q, r = (side.repartition(qb * rb, "_qb", "_rb") for side in (q, r))
     cands = (
         q.groupBy("_qb", "_rb").cogroup(r.groupBy("_qb", "_rb"))
         .applyInPandas(_local_topk(k, exclude_self), "_qk long, _rk long, _d double")

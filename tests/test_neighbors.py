@@ -68,3 +68,9 @@ def test_grid_knn_equals_blocked_search(spark):
     a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
     assert len(a) == len(b) == 450 * 5
     assert (a.nn_id == b.nn_id).all() and np.allclose(a.distance, b.distance)
+
+
+def test_each_pair_of_blocks_has_a_task(spark):
+    points = spark.range(100).select("id", F.array(F.col("id").cast("double")).alias("x"))
+    plan = knn(points, points, "id", "id", "x", 2, block_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 100), REPARTITION_BY_NUM") == 2
