@@ -199,12 +199,13 @@ def denoise_knn(spark: SparkSession, data_dir: str, k: int = 5, lo: int = 0, hi:
     noisy = df.withColumn("noisy", noise)
     train, test = noisy.filter(~is_test()), noisy.filter(is_test())
     nn = knn(test, train, KEY, KEY, "noisy", k)
-    cells = train.select(F.col(KEY).alias(f"nn_{KEY}"), F.posexplode("pixels").alias("pos", "v"))
-    votes = nn.join(cells, f"nn_{KEY}").groupBy(KEY, "pos").agg(F.collect_list("v").alias("vs"))
-    restored = votes.select(KEY, "pos", majority_vote(F.col("vs")).alias("v")).groupBy(KEY).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("cells")).select(
-        KEY, F.transform("cells", lambda c: c["v"]).alias("restored"))
-    out = test.join(restored, KEY)
+    # Images compress so well that Spark would take them for small tables and broadcast them.
+    images = train.select(F.col(KEY).alias(f"nn_{KEY}"), "pixels").hint("merge")
+    votes = nn.join(images, f"nn_{KEY}").groupBy(KEY).agg(F.collect_list("pixels").alias("near"))
+    size = F.array_max(F.transform("near", F.size))
+    restored = votes.where(size > 0).select(KEY, F.transform(F.sequence(F.lit(0), size - 1), lambda i: majority_vote(
+        F.filter(F.transform("near", lambda image: F.get(image, i)), F.isnotnull))).alias("restored"))
+    out = test.join(restored.hint("merge"), KEY)
 
     def mse(a, b):
         return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x) / F.size(a)
