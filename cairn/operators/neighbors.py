@@ -1,8 +1,8 @@
 """Exact k-nearest-neighbour search as a blocked Spark job.
 
 Query and reference rows are hashed into blocks sized from their counts. Each
-query block meets each reference block in one cogroup (an equi-join on the
-block pair, no cross join); the task computes that block's distances with
+query block meets each reference block in one task, which reads both where they
+were written once; it computes that pair's distances with
 NumPy and emits only its local top-k per query row. A final per-query merge
 keeps the global top-k, ordered by (distance, reference key). Memory per task
 is bounded by the block size, whatever the table size or key skew, and no
@@ -16,14 +16,16 @@ exact, at roughly linear cost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.operators.blocks import meet, packed
+
 BLOCK_ROWS = 2048
 
 
@@ -91,21 +93,14 @@ def knn(query: DataFrame, ref: DataFrame, qkey: str, rkey: str, features: Sequen
     smaller reference key. ``exclude_self`` skips pairs with equal keys (for
     leave-one-out and "other rows" searches over one table).
     """
-    nq, nr = query.count(), ref.count()
-    qb = max(1, math.ceil(nq / block_rows))
-    rb = max(1, math.ceil(nr / block_rows))
     q = query.select(F.col(qkey).cast("long").alias("_qk"), _feature_array(features).alias("_x"))
     r = ref.select(F.col(rkey).cast("long").alias("_rk"), _feature_array(ref_features or features).alias("_x"))
-    q = q.withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.lit(qb)).cast("int")).withColumn(
-        "_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
-    r = r.withColumn("_rb", F.pmod(F.xxhash64("_rk"), F.lit(rb)).cast("int")).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    # one task for each pair of blocks, so that a task's memory doesn't grow with the tables
-    q, r = (side.repartition(qb * rb, "_qb", "_rb") for side in (q, r))
-    cands = (
-        q.groupBy("_qb", "_rb").cogroup(r.groupBy("_qb", "_rb"))
-        .applyInPandas(_local_topk(k, exclude_self), "_qk long, _rk long, _d double")
-    )
+    nearest = _local_topk(k, exclude_self)
+
+    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pandas(nearest(None, queries.to_pandas(), rows.to_pandas()), preserve_index=False)
+
+    cands = meet(packed(q, "_qk", block_rows), packed(r, "_rk", block_rows), search, "_qk long, _rk long, _d double")
     # each query row has at most k candidates per reference block
     w = Window.partitionBy("_qk").orderBy("_d", "_rk")
     cands = cands.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)

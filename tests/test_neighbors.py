@@ -72,5 +72,5 @@ def test_grid_knn_equals_blocked_search(spark):
 
 def test_each_pair_of_blocks_has_a_task(spark):
     points = spark.range(100).select("id", F.array(F.col("id").cast("double")).alias("x"))
-    plan = knn(points, points, "id", "id", "x", 2, block_rows=10)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count(", 100), REPARTITION_BY_NUM") == 2
+    leaves = knn(points, points, "id", "id", "x", 2, block_rows=10)._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert [leaves.apply(i).execute().getNumPartitions() for i in range(leaves.size())] == [10, 10]  # each with each: 100 tasks
