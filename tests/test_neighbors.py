@@ -74,3 +74,9 @@ def test_each_pair_of_blocks_has_a_task(spark):
     points = spark.range(100).select("id", F.array(F.col("id").cast("double")).alias("x"))
     leaves = knn(points, points, "id", "id", "x", 2, block_rows=10)._jdf.queryExecution().sparkPlan().collectLeaves()
     assert [leaves.apply(i).execute().getNumPartitions() for i in range(leaves.size())] == [10, 10]  # each with each: 100 tasks
+
+
+def test_digit_report_counts_every_held_out_image_once(spark, sf01):
+    held_out = D.load(spark, sf01).where(D.is_test())
+    assert sum(r.support for r in D.knn_report(spark, sf01).collect()) == held_out.count()
+    assert "explode" not in D.knn_predictions(spark, sf01)._jdf.queryExecution().executedPlan().toString()  # no image is copied for a block
