@@ -128,11 +128,16 @@ def feature_importances(spark: SparkSession, data_dir: str, trees: int = 100, se
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
+def _rows_by_fold(spark: SparkSession, data_dir: str, k: int, seed: int) -> DataFrame:
+    data, _ = _complete_features(spark, data_dir)
+    # Answers compress so well that the file's size makes them look small enough to broadcast; both sides grow with the table.
+    return data.join(kfold(spark, data_dir, k, seed).hint("merge"), ID).select(ID, "fold", "features", "label")
+
+
 def cross_predict(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
     """Out-of-fold probability of diabetes for every complete row (five-fold logistic)."""
-    data, _ = _complete_features(spark, data_dir)
-    folds = kfold(spark, data_dir, k, seed)
-    data = data.join(folds, ID).select(ID, "fold", "features", "label").cache()
+    data = _rows_by_fold(spark, data_dir, k, seed).cache()
+
     def fold_model(f: int):
         return models.logistic(reg=0.0).fit(data.filter(F.col("fold") != f))
 

@@ -68,6 +68,11 @@ def test_classifier_comparison_laws(spark, sf01):
         assert 0.5 < r["auc"] <= 1
 
 
+def test_cross_predict_broadcasts_no_answers(spark, sf01):
+    joined = S._rows_by_fold(spark, sf01, 5, 42)._jdf.queryExecution().sparkPlan().toString()
+    assert joined.index("SortMergeJoin") < joined.index("BroadcastHashJoin")  # the only broadcast: sizes of the folds' hash buckets
+
+
 def test_cross_predict_covers_complete_rows(spark, sf01):
     out = S.cross_predict(spark, sf01)
     n = S.load(spark, sf01).dropna().count()
