@@ -237,23 +237,62 @@ def canopy_products(points: DataFrame, centres: DataFrame) -> DataFrame:
     return points.join(others, "term").groupBy("key", "centre").agg(F.sum(F.col("w") * F.col("_cw")).alias("dot"))
 
 
-def _cfg_distances(vectors: DataFrame, norms: DataFrame, centroids: DataFrame, key: str,
-                   measures: dict[int, str]) -> DataFrame:
-    """``(cfg, key, cluster, distance)`` for every configuration, document and centroid."""
-    cnorm = centroids.groupBy("cfg", "cluster").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_cn"))
-    dots = (vectors.join(centroids.withColumnRenamed("w", "_cw"), "term")
-            .groupBy("cfg", key, "cluster").agg(F.sum(F.col("w") * F.col("_cw")).alias("_dot")))
-    # the (cfg, cluster) list has at most sum(k) entries
-    pairs = [(int(r["cfg"]), int(r["cluster"])) for r in cnorm.select("cfg", "cluster").collect()]
-    cells = F.array(*[F.struct(F.lit(c).alias("cfg"), F.lit(k).alias("cluster")) for c, k in pairs])
-    grid = norms.select(key, "_norm", F.inline(cells))
-    full = (grid.join(F.broadcast(cnorm), ["cfg", "cluster"]).join(dots, ["cfg", key, "cluster"], "left")
-            .fillna(0.0, ["_dot"]))
-    cos = F.lit(1.0) - F.coalesce(F.try_divide(F.col("_dot"), F.col("_norm") * F.col("_cn")), F.lit(0.0))
-    euc = F.sqrt(F.greatest(F.col("_norm") ** 2 + F.col("_cn") ** 2 - F.lit(2.0) * F.col("_dot"), F.lit(0.0)))
-    cosine_cfgs = [c for c, m in measures.items() if m == "cosine"]
-    return full.select("cfg", key, "cluster", F.when(F.col("cfg").isin(*cosine_cfgs), cos).otherwise(euc)
-                       .alias("distance"))
+def _nearest_centres(vectors: DataFrame, norms: DataFrame, centres: DataFrame, lengths: dict[tuple[int, int], float], key: str,
+                     measures: dict[int, str]) -> DataFrame:
+    """``(key, b0, b1, ...)``: the nearest centre in each configuration, as ``(distance, cluster)``.
+
+    ``centres`` has one row for each term and one column for each centre, named by :func:`_column`.
+    """
+    dots = vectors.join(centres, "term").groupBy(key).agg(*[F.sum(F.col("w") * F.col(_column(c))).alias(_column(c)) for c in lengths])
+    near: dict[int, list] = {i: [] for i in measures}
+    for (config, cluster), length in lengths.items():
+        dot, norm = F.coalesce(F.col(_column((config, cluster))), F.lit(0.0)), F.col("_norm")
+        if measures[config] == "cosine":
+            distance = F.lit(1.0) - F.coalesce(F.try_divide(dot, norm * F.lit(length)), F.lit(0.0))
+        else:
+            distance = F.sqrt(F.greatest(norm * norm + F.lit(length * length) - F.lit(2.0) * dot, F.lit(0.0)))
+        near[config].append(F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster")))
+    return cut_lineage(norms.join(dots, key, "left").select(
+        key, *[F.array_min(F.array(*cells)).alias(f"b{i}") for i, cells in near.items()]))
+
+
+def _column(centre: tuple[int, int]) -> str:
+    return f"c{centre[0]}_{centre[1]}"
+
+
+def _products(table: DataFrame, products: dict) -> dict:
+    """The sums of some columns, by name; the table may be empty."""
+    row = table.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"s{i}") for i, c in enumerate(products.values())]).first()
+    return dict(zip(products, row))
+
+
+def _documents_as_centres(vectors: DataFrame, key: str, chosen: dict[tuple[int, int], str]) -> tuple[DataFrame, dict]:
+    """Some documents' vectors as centres, and the lengths of these."""
+    centres = cut_lineage(vectors.filter(F.col(key).isin(list(set(chosen.values())))).groupBy("term").agg(
+        *[F.sum(F.when(F.col(key) == F.lit(name), F.col("w")).otherwise(0.0)).alias(_column(c)) for c, name in chosen.items()]))
+    squares = _products(centres, {c: F.col(_column(c)) ** 2 for c in chosen})
+    return centres, {c: float(np.sqrt(v)) for c, v in squares.items()}
+
+
+def _farthest_documents(vectors: DataFrame, norms: DataFrame, key: str, wanted: dict[str, int], seed: int) -> dict[str, list]:
+    """For each measure, documents that lie far apart: each next one is the farthest from those before it."""
+    keys = norms.select(key, sampling.seeded_hash(key, seed).alias("_h")).cache()
+    first = keys.orderBy("_h").first()[key]
+    chosen = {m: [first] for m in wanted}
+    growing = {m for m in wanted if wanted[m] > 1}
+    while growing:
+        measures = dict(enumerate(sorted(growing)))
+        centres, lengths = _documents_as_centres(vectors, key, {(i, c): name for i, m in measures.items() for c, name in enumerate(chosen[m])})
+        near = _nearest_centres(vectors, norms, centres, lengths, key, measures).join(keys, key)
+        picks = near.agg(*[F.min_by(key, F.struct((-F.col(f"b{i}.distance")).alias("d"), "_h")) for i in measures]).first()
+        for m, pick in zip(measures.values(), picks):
+            if pick in chosen[m]:
+                growing.discard(m)
+                continue
+            chosen[m].append(pick)
+            if len(chosen[m]) == wanted[m]:
+                growing.discard(m)
+    return chosen
 
 
 def kmeans_sweep(vectors: DataFrame, key: str, configs: list[tuple[int, str]], max_rounds: int = 20,
@@ -261,91 +300,59 @@ def kmeans_sweep(vectors: DataFrame, key: str, configs: list[tuple[int, str]], m
     """k-means for many ``(k, measure)`` configurations at once, reporting for each
     ``(k, measure, clusters, inter_density, intra_density)``.
 
-    Every configuration shares the same join and aggregates per round (keyed by
-    a configuration id), so the number of Spark jobs does not grow with the
-    number of configurations.
+    The centres of all configurations are columns of one table with a row for each term. So a round reads
+    every weight once for all of them, and no weight is copied for each centre.
     """
-    vectors = vectors.select(key, "term", "w").cache()
     norms = _norms(vectors, key).cache()
+    # a weight of 0 adds to no product and no mean
+    vectors = vectors.select(key, "term", "w").filter("w <> 0").repartition("term").cache()
     n_docs = norms.count()
     measures = {i: m for i, (_, m) in enumerate(configs)}
     ks = {i: min(k, n_docs) for i, (k, _) in enumerate(configs)}
-    keys = norms.select(key, sampling.seeded_hash(key, seed).alias("_h")).cache()
-    first = keys.orderBy("_h").first()[key]
-    chosen = {i: [first] for i in ks}
-    seed_rows = vectors.filter(F.col(key) == F.lit(first))
-    cents = seed_rows.select(F.explode(F.array(*[F.lit(i) for i in ks])).alias("cfg"), F.lit(0).alias("cluster"),
-                             "term", "w")
-    cents = cut_lineage(cents)
-    for c in range(1, max(ks.values())):
-        active = [i for i in ks if ks[i] > c]
-        dist = _cfg_distances(vectors, norms, cents.filter(F.col("cfg").isin(*active)), key, measures)
-        far = (dist.groupBy("cfg", key).agg(F.min("distance").alias("d")).join(keys, key)
-               .groupBy("cfg").agg(F.min_by(key, F.struct((-F.col("d")).alias("nd"), "_h")).alias("pick")))
-        picks = {r["cfg"]: r["pick"] for r in far.collect()}
-        add = None
-        for i in active:
-            p = picks.get(i)
-            if p is None or p in chosen[i]:
-                continue
-            chosen[i].append(p)
-            part = vectors.filter(F.col(key) == F.lit(p)).select(F.lit(i).alias("cfg"), F.lit(c).alias("cluster"),
-                                                                  "term", "w")
-            add = part if add is None else add.unionByName(part)
-        if add is not None:
-            cents = cut_lineage(cents.unionByName(add))
+    far = _farthest_documents(vectors, norms, key, {m: max(ks[i] for i in ks if measures[i] == m) for m in measures.values()}, seed)
+    chosen = {(i, c): name for i in ks for c, name in enumerate(far[measures[i]][:ks[i]])}
+    centres, lengths = _documents_as_centres(vectors, key, chosen)
     for _ in range(max_rounds):
-        dist = _cfg_distances(vectors, norms, cents, key, measures)
-        assign = dist.groupBy("cfg", key).agg(F.min_by(F.struct("cluster", "distance"),
-                                                       F.struct("distance", "cluster")).alias("_b")).select(
-            "cfg", key, F.col("_b.cluster").alias("cluster"))
-        sizes = assign.groupBy("cfg", "cluster").agg(F.count(F.lit(1)).alias("_size"))
-        new = cut_lineage(vectors.join(assign, key).groupBy("cfg", "cluster", "term").agg(F.sum("w").alias("_s"))
-                          .join(F.broadcast(sizes), ["cfg", "cluster"])
-                          .select("cfg", "cluster", "term", (F.col("_s") / F.col("_size")).alias("w")))
-        o, n_ = cents.withColumnRenamed("w", "_o"), new.withColumnRenamed("w", "_n")
-        shift = (o.join(n_, ["cfg", "cluster", "term"], "full").fillna(0.0, ["_o", "_n"])
-                 .groupBy("cfg", "cluster").agg(F.sum(F.col("_o") * F.col("_n")).alias("dot"),
-                                                F.sum(F.col("_o") ** 2).alias("oo"), F.sum(F.col("_n") ** 2).alias("nn"),
-                                                F.sum((F.col("_o") - F.col("_n")) ** 2).alias("dd")).collect())
+        near = _nearest_centres(vectors, norms, centres, lengths, key, measures)
+        sizes = _products(near, {(i, c): (F.col(f"b{i}.cluster") == c).cast("double") for i, c in chosen})
+        own = near.select(key, F.array(*[F.col(f"b{i}.cluster") for i in measures]).alias("own"))
+        # dealt by term before the sums, so that they leave one wide row for each term, not one for each part of the table
+        new = cut_lineage(vectors.join(own, key).select("term", "w", "own").repartition("term").groupBy("term").agg(
+            *[(F.sum(F.when(F.get("own", F.lit(i)) == c, F.col("w")).otherwise(0.0)) / F.lit(max(sizes[i, c], 1.0))).alias(_column((i, c)))
+              for i, c in chosen]))
+        old_new = {c: (F.coalesce(F.col(f"o.{_column(c)}"), F.lit(0.0)), F.coalesce(F.col(f"n.{_column(c)}"), F.lit(0.0))) for c in chosen}
+        sums = _products(centres.alias("o").join(new.alias("n"), "term", "full"),
+                         {(c, "length"): n * n for c, (_, n) in old_new.items()}
+                         | {(c, "moved"): o * n if measures[c[0]] == "cosine" else (o - n) ** 2 for c, (o, n) in old_new.items()})
         moved = 0.0
-        for r in shift:
-            if measures[r["cfg"]] == "cosine":
-                v = 1.0 - (r["dot"] / np.sqrt(r["oo"] * r["nn"]) if r["oo"] > 0 and r["nn"] > 0 else 0.0)
+        for c in lengths:
+            length, change = float(np.sqrt(sums[c, "length"])), sums[c, "moved"]
+            if measures[c[0]] == "cosine":
+                change = 1.0 - (change / (lengths[c] * length) if lengths[c] > 0 and length > 0 else 0.0)
             else:
-                v = float(np.sqrt(r["dd"]))
-            moved = max(moved, v)
-        cents = new
+                change = float(np.sqrt(change))
+            moved = max(moved, change)
+        centres, lengths = new, {c: float(np.sqrt(sums[c, "length"])) for c in chosen if sizes[c] > 0}
         if moved <= tol:
             break
-    dist = _cfg_distances(vectors, norms, cents, key, measures).cache()
-    assign = dist.groupBy("cfg", key).agg(F.min_by(F.struct("cluster", "distance"),
-                                                   F.struct("distance", "cluster")).alias("_b")).select(
-        "cfg", key, F.col("_b.cluster").alias("cluster"), F.col("_b.distance").alias("distance"))
-    spread = assign.groupBy("cfg", "cluster").agg(F.avg("distance").alias("m"), F.min("distance").alias("lo"),
-                                                  F.max("distance").alias("hi"), F.count(F.lit(1)).alias("n"))
-    intra_rows = spread.collect()
-    dots = (cents.alias("a").join(cents.alias("b"), ["cfg", "term"])
-            .groupBy("cfg", F.col("a.cluster").alias("ca"), F.col("b.cluster").alias("cb"))
-            .agg(F.sum(F.col("a.w") * F.col("b.w")).alias("dot")).collect())
-    gram: dict[int, dict] = {}
-    for r in dots:
-        gram.setdefault(r["cfg"], {})[(r["ca"], r["cb"])] = r["dot"]
+    near = _nearest_centres(vectors, norms, centres, lengths, key, measures)
+    cells = F.array(*[F.struct(F.lit(i).alias("cfg"), F.col(f"b{i}.cluster").alias("cluster"), F.col(f"b{i}.distance").alias("distance"))
+                      for i in measures])
+    spread = near.select(F.inline(cells)).groupBy("cfg", "cluster").agg(
+        F.avg("distance").alias("m"), F.min("distance").alias("lo"), F.max("distance").alias("hi")).collect()
+    dots = _products(centres, {(a, b): F.col(_column(a)) * F.col(_column(b)) for a in lengths for b in lengths if a[0] == b[0] and a < b}
+                     | {None: F.lit(0.0)})
     out = []
     for i, (k, measure) in enumerate(configs):
-        g = gram.get(i, {})
-        ids = sorted({a for a, _ in g})
         pair = []
-        for a in range(len(ids)):
-            for b in range(a + 1, len(ids)):
-                dot = g.get((ids[a], ids[b]), 0.0)
-                na, nb = np.sqrt(g.get((ids[a], ids[a]), 0.0)), np.sqrt(g.get((ids[b], ids[b]), 0.0))
-                if measure == "cosine":
-                    pair.append(1.0 - dot / (na * nb) if na > 0 and nb > 0 else 1.0)
-                else:
-                    pair.append(float(np.sqrt(max(na * na + nb * nb - 2 * dot, 0.0))))
-        inter = _spread(np.array(pair)) if len(ids) > 2 else None
-        vals = [(r["m"] - r["lo"]) / (r["hi"] - r["lo"]) for r in intra_rows if r["cfg"] == i and r["hi"] > r["lo"]]
-        clusters = sum(1 for r in intra_rows if r["cfg"] == i)
-        out.append((int(k), measure, clusters, inter, float(np.mean(vals)) if vals else None))
+        for (a, b), dot in ((p, dot) for p, dot in dots.items() if p and p[0][0] == i):
+            na, nb = lengths[a], lengths[b]
+            if measure == "cosine":
+                pair.append(1.0 - dot / (na * nb) if na > 0 and nb > 0 else 1.0)
+            else:
+                pair.append(float(np.sqrt(max(na * na + nb * nb - 2 * dot, 0.0))))
+        inter = _spread(np.array(pair)) if sum(c[0] == i for c in lengths) > 2 else None
+        mine = [r for r in spread if r["cfg"] == i]
+        vals = [(r["m"] - r["lo"]) / (r["hi"] - r["lo"]) for r in mine if r["hi"] > r["lo"]]
+        out.append((int(k), measure, len(mine), inter, float(np.mean(vals)) if vals else None))
     return out
