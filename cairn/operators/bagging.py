@@ -1,85 +1,22 @@
-"""Bagged trees with known bootstrap samples, for out-of-bag error curves.
+"""Out-of-bag error of a forest as trees are added, from trees with known bootstrap samples.
 
-MLlib forests draw their bootstrap samples internally, so out-of-bag rows are
-unknown. Here each tree is a one-tree MLlib forest (feature subsets per split as
-usual) fitted on explicit bootstrap weights: a Poisson(1) count per (row, tree)
-drawn from ``md5(seed:row:tree)``, the usual large-sample form of sampling n rows
-with replacement. Every fit is a distributed MLlib job; several run at once from
-driver threads. Out-of-bag votes are appended to a table in the shared scratch
-folder, and the error curve is a Spark aggregation over it.
+MLlib's forests draw their bootstrap samples internally, so their out-of-bag rows are unknown. :mod:`cairn.operators.forests` draws
+each row's counts from its key, fits all trees together and can tell afterwards which rows a tree never saw.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators import sampling
-from cairn.session import scratch_path
+from cairn.operators.forests import Forest, ForestTable, Tree
 
-# Poisson(1) cumulative probabilities for counts 0..7 (the tail beyond is < 1e-5).
-_POISSON_CDF = [sum(math.exp(-1) / math.factorial(j) for j in range(i + 1)) for i in range(8)]
 
-
-def poisson_weight(key: str, tree: int, seed: int) -> Column:
-    """Bootstrap count of a row for one tree: Poisson(1) by inverse CDF of a keyed draw."""
-    u = sampling.uniform([F.col(key).cast("string"), F.lit(str(tree))], seed)
-    expr = F.when(u < F.lit(_POISSON_CDF[0]), F.lit(0.0))
-    for k in range(1, len(_POISSON_CDF)):
-        expr = expr.when(u < F.lit(_POISSON_CDF[k]), F.lit(float(k)))
-    return expr.otherwise(F.lit(float(len(_POISSON_CDF))))
-
-
-def oob_votes(data: DataFrame, key: str, trees: int, seed: int = 42, depth: int = 12, threads: int = 8,
-              subset: str = "sqrt") -> DataFrame:
-    """Fit ``trees`` bagged trees on ``(key, features, label)`` and return
-    ``(tree, key, label, vote)`` for every row left out of each tree's sample."""
-    spark = data.sparkSession
-    base = data.select(key, "features", "label").cache()
-    out = scratch_path(spark, "oob-votes")
-
-    def one(t: int) -> None:
-        weighted = base.withColumn("w", poisson_weight(key, t, seed))
-        model = RandomForestClassifier(numTrees=1, bootstrap=False, maxDepth=depth, featureSubsetStrategy=subset,
-                                       weightCol="w", seed=seed + t).fit(weighted.filter(F.col("w") > 0))
-        left_out = weighted.filter(F.col("w") == 0)
-        # one new folder per tree, so concurrent writers never share a commit folder
-        model.transform(left_out).select(key, "label", F.col("prediction").alias("vote")).write.parquet(
-            f"{out}/tree={t}")
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(one, range(1, trees + 1)))
-    return spark.read.parquet(out).select(F.col("tree").cast("int"), key, "label", "vote")
-
-
-def oob_curve(votes: DataFrame, key: str, trees: int, classes: list[float]) -> DataFrame:
-    """Out-of-bag error after t = 1..trees trees: among rows with at least one
-    out-of-bag tree among the first t, the share whose majority vote over those
-    trees (ties to the smaller class) is wrong.
-
-    A row's status changes only at its own out-of-bag trees, so each row adds
-    a change record there (+1 row, and the change in wrongness); the curve is a
-    running sum over at most ``trees`` aggregated rows.
-    """
-    w = Window.partitionBy(key).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    counted = votes.select(key, "label", "tree", *[
-        F.sum((F.col("vote") == F.lit(c)).cast("int")).over(w).alias(f"_c{i}") for i, c in enumerate(classes)])
-    best = F.array_max(F.array(*[F.struct(F.col(f"_c{i}").alias("n"), F.lit(-float(c)).alias("neg"))
-                                 for i, c in enumerate(classes)]))
-    status = counted.select(key, "tree", (F.lit(0.0) - best["neg"] != F.col("label")).cast("int").alias("wrong"))
-    ws = Window.partitionBy(key).orderBy("tree")
-    deltas = status.select(
-        "tree", (F.col("wrong") - F.coalesce(F.lag("wrong").over(ws), F.lit(0))).alias("dw"),
-        F.when(F.lag("tree").over(ws).isNull(), F.lit(1)).otherwise(F.lit(0)).alias("dn"))
-    per_tree = deltas.groupBy("tree").agg(F.sum("dw").alias("dw"), F.sum("dn").alias("dn"))
-    grid = votes.sparkSession.range(1, trees + 1).select(F.col("id").cast("int").alias("tree"))
-    # at most `trees` rows: a running sum over them is model-sized
-    run = Window.orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    curve = grid.join(per_tree, "tree", "left").fillna(0, ["dw", "dn"]).select(
-        "tree", F.sum("dw").over(run).alias("_w"), F.sum("dn").over(run).alias("_n"))
-    return curve.select(F.col("tree").cast("int").alias("trees"),
-                        F.try_divide(F.col("_w").cast("double"), F.col("_n").cast("double")).alias("oob_error"))
+def oob_curve(table: ForestTable, forest: Forest, trees: Sequence[Tree]) -> DataFrame:
+    """``(trees, oob_error)`` after t = 1, 2, ... trees: among rows with at least one out-of-bag tree among the first t, the share
+    whose majority vote over those trees (ties to the smaller class) is wrong."""
+    errors = table.left_out_errors(forest, trees)
+    grid = table.spark.range(1, forest.trees + 1).select(F.col("id").cast("int").alias("trees"))
+    return grid.join(errors, "trees", "left").select("trees", F.try_divide(F.col("wrong").cast("double"), F.col("voted").cast("double")).alias("oob_error"))

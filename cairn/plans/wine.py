@@ -139,9 +139,10 @@ def _colour_data(df: DataFrame) -> DataFrame:
 def color_oob_curve(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = SEED) -> DataFrame:
     """Out-of-bag error of a wine-colour forest after each added tree (all rows)."""
     from cairn.operators import bagging
-    data = _colour_data(load(spark, data_dir)).select("sample_id", "features", "label")
-    votes = bagging.oob_votes(data, "sample_id", trees, seed)
-    return bagging.oob_curve(votes, "sample_id", trees, [0.0, 1.0])
+    from cairn.operators.forests import Forest, ForestTable
+    table = ForestTable(_colour_data(load(spark, data_dir)).withColumn("part", F.lit(0)), "sample_id")
+    forest = Forest(learn=(0,), judge=0, trees=trees, depth=12, subset="sqrt", seed=seed)
+    return bagging.oob_curve(table, forest, table.fit([forest]))
 
 
 def quality_study(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = SEED,
@@ -149,7 +150,8 @@ def quality_study(spark: SparkSession, data_dir: str, trees: int = 500, seed: in
     """IQR fences, a seeded 66/34 split, backward-eliminated quality regression on the
     training rows (test RMSE and squared correlation), and a colour forest (test
     accuracy, final out-of-bag error)."""
-    from cairn.operators import bagging, metrics, models, sampling
+    from cairn.operators import bagging, metrics, sampling
+    from cairn.operators.forests import Forest, ForestTable
     kept = clean.iqr_filter(load(spark, data_dir), MEASURES, 1.5)
     split = sampling.exact_split(kept, "sample_id", seed, train_fraction=0.66).cache()
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
@@ -159,12 +161,12 @@ def quality_study(spark: SparkSession, data_dir: str, trees: int = 500, seed: in
     for i, f in enumerate(fit.features):
         pred = pred + F.lit(float(fit.estimate[i + 1])) * F.col(f)
     q = metrics.regression_metrics(test.withColumn("pred", pred), "quality", "pred").first()
-    tr, te = _colour_data(train).cache(), _colour_data(test).cache()
-    forest = models.forest_classifier(trees=trees, seed=seed).fit(tr)
-    acc = forest.transform(te).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    votes = bagging.oob_votes(tr.select("sample_id", "features", "label"), "sample_id", trees, seed)
-    curve = bagging.oob_curve(votes, "sample_id", trees, [0.0, 1.0])
-    oob = curve.filter(F.col("trees") == trees).first()["oob_error"]
+    table = ForestTable(_colour_data(split).withColumn("part", (F.col("split") == "test").cast("int")), "sample_id")
+    forest = Forest(learn=(0,), judge=1, trees=trees, depth=12, subset="sqrt", seed=seed)
+    fitted = table.fit([forest])
+    right = (F.col("prediction") > 0.5) == (F.col("label") == 1)
+    acc = table.predictions([forest], fitted).agg(F.avg(right.cast("double"))).first()[0]
+    oob = bagging.oob_curve(table, forest, fitted).filter(F.col("trees") == trees).first()["oob_error"]
     rows = [("quality", "rmse", float(q["rmse"])), ("quality", "sq_corr", float(q["sq_corr"])),
             ("colour", "accuracy", float(acc)), ("colour", "oob_error", None if oob is None else float(oob))]
     return spark.createDataFrame(rows, "model string, metric string, value double")
