@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import features, metrics, models, sampling, stats
+from cairn.operators import features, metrics, models, sampling, shapley, stats
 from cairn.operators.windows import dense_rank_values
 from cairn.sources.files import read_table
 
@@ -136,25 +136,15 @@ def shapley_values(spark: SparkSession, data_dir: str, target: str = "aveOralM",
     base = train.agg(*[F.avg(c).alias(c) for c in names]).first()
     d = len(names)
     rows = train.unionByName(test).select(KEY, F.array(*[F.col(c).cast("double") for c in names]).alias("x"))
-    perm = rows.withColumn("perm", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))))
-    # order of features in this permutation: sort positions by a seeded hash
-    order = F.transform(F.sort_array(F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda j: F.struct(
-        sampling.seeded_hash([F.col(KEY).cast("string"), F.col("perm").cast("string"), j.cast("string")], seed)
-        .alias("h"), j.alias("j")))), lambda s: s["j"])
-    steps = perm.withColumn("order", order).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(d))))
-    bg = F.lit([float(base[c]) for c in names])
-    switched = F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda j: F.when(
-        F.array_position(F.slice(F.col("order"), 1, F.col("step")), j) > 0, F.get(F.col("x"), j))
-        .otherwise(F.get(bg, j)))
-    cand = steps.withColumn("v", switched)
-    scored = model.transform(models.array_features(cand, "v")).select(KEY, "perm", "step", "order", "prediction")
-    from pyspark.sql import Window
-    w = Window.partitionBy(KEY, "perm").orderBy("step")
-    diffs = scored.withColumn("delta", F.col("prediction") - F.lag("prediction").over(w)).filter(F.col("step") > 0)
-    contrib = diffs.select(KEY, F.get(F.col("order"), F.col("step") - 1).alias("j"), "delta")
-    shap = contrib.groupBy(KEY, "j").agg((F.sum("delta") / F.lit(float(permutations))).alias("shap"))
-    name_of = F.get(F.lit(names), F.col("j"))
-    shap = shap.select(KEY, name_of.alias("feature"), "shap")
+    # the order of features in a permutation: positions sorted by a seeded hash
+    def order(perm):
+        return F.transform(F.sort_array(F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda j: F.struct(
+            sampling.seeded_hash([F.col(KEY).cast("string"), perm.cast("string"), j.cast("string")], seed)
+            .alias("h"), j.alias("j")))), lambda s: s["j"])
+
+    orders = F.transform(F.sequence(F.lit(0), F.lit(permutations - 1)), order)
+    found = shapley.contributions(rows.withColumn("orders", orders), KEY, shapley.forest_nodes(spark, model), [base[c] for c in names]).cache()
+    shap = found.select(KEY, F.posexplode("shap").alias("j", "shap")).select(KEY, F.get(F.lit(names), F.col("j")).alias("feature"), "shap")
     mean_abs = shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs"))
     return shap.join(F.broadcast(mean_abs), "feature").select(KEY, "feature", "shap", "mean_abs")
 

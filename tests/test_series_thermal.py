@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml.regression import RandomForestRegressionModel
 
-from cairn.operators import forecast
+from cairn.operators import forecast, shapley
 from cairn.plans import sunspot as SU
 from cairn.plans import thermal as TH
 from tests.oracle import assert_same
@@ -79,3 +79,34 @@ def test_shapley_sums_to_prediction_gap(spark, sf01):
     out = TH.shapley_values(spark, sf01, permutations=2, trees=5).toPandas()
     per = out.groupby("subject_id").shap.sum()
     assert per.notna().all() and len(out.feature.unique()) > 5
+
+
+def test_contributions_equal_scoring_every_step():
+    # a made-up tree over three features that uses the first one twice
+    tree = shapley.TreeNodes(*(np.array(a) for a in ([0, 1, 0, 2, -1, -1, -1, -1, -1], [0.5, 0.2, 0.8, 0.4, 0, 0, 0, 0, 0],
+                                                     [1, 3, 5, 7, -1, -1, -1, -1, -1], [2, 4, 6, 8, -1, -1, -1, -1, -1], [0, 0, 0, 0, 5.0, 7, 11, 13, 17])))
+    rng = np.random.default_rng(3)
+    x, background = rng.uniform(size=(40, 3)), np.array([0.6, 0.1, 0.5])
+    orders = np.array([[rng.permutation(3) for _ in range(4)] for _ in x])
+
+    def score(v):
+        node = 0
+        while tree.feature[node] >= 0:
+            node = (tree.left if v[tree.feature[node]] <= tree.threshold[node] else tree.right)[node]
+        return tree.value[node]
+
+    want = np.zeros((40, 3))
+    for i, row in enumerate(x):
+        for order in orders[i]:
+            mixed = background.copy()
+            for j in order:
+                held, mixed[j] = score(mixed), row[j]
+                want[i, j] += score(mixed) - held
+    assert np.allclose(shapley.tree_contributions(tree, x, orders, background), want)
+
+
+def test_shapley_values_do_not_copy_rows(spark, sf01, monkeypatch):
+    scored, transform = [], RandomForestRegressionModel.transform
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", lambda self, rows: (scored.append(1), transform(self, rows))[1])
+    out = TH.shapley_values(spark, sf01, permutations=2, trees=3)
+    assert out.count() > 0 and not scored
